@@ -24,9 +24,20 @@ def parse_utc_text(text: Column | str) -> Column:
     return col.try_cast("timestamp_ntz")
 
 
-def half_up(col: Column, places: int = 0) -> Column:
-    """Round half away from zero, the rounding the marts publish."""
-    return F.round(col, places)
+def half_up(col: Column | str, places: int = 0) -> Column:
+    """Round half away from zero, the rounding the marts publish.
+
+    The value is first fixed at nine decimals, so a mean that lands a few ulps
+    below a tie (because of summation order) still rounds as the exact value.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    return F.round(col.cast("decimal(38,9)"), places).cast("double")
+
+
+def half_even(col: Column | str, places: int = 0) -> Column:
+    """Round half to even (the loss model's rounding), fixed at nine decimals first."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.bround(col.cast("decimal(38,9)"), places).cast("double")
 
 
 def season_of_month(month: Column) -> Column:

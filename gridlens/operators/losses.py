@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.columns import half_up
+from gridlens.functions.columns import half_even, half_up
 
 STORM_YEARS = (1979, 2025)
 FLOOD_YEARS = (2006, 2025)
@@ -269,8 +269,8 @@ def loss_history(annual: DataFrame) -> DataFrame:
     storm = nat.filter(F.col("peril") == "storm").select("year", F.col("loss").alias("storm"))
     flood = nat.filter(F.col("peril") == "flood").select("year", F.col("loss").alias("flood"))
     rows = storm.join(flood, "year", "left").withColumn("total", F.col("storm") + F.coalesce(F.col("flood"), F.lit(0.0)))
-    rows = rows.select("year", F.bround("storm", 0).alias("storm"), F.bround("flood", 0).alias("flood"),
-                       F.bround("total", 0).alias("total"), F.col("total").alias("raw"))
+    rows = rows.select("year", half_even("storm", 0).alias("storm"), half_even("flood", 0).alias("flood"),
+                       half_even("total", 0).alias("total"), F.col("total").alias("raw"))
     worst = F.col("raw") == F.max("raw").over(Window.partitionBy(F.lit(0)))
     return rows.select("year", "storm", "flood", "total", worst.alias("worst"))
 
@@ -291,7 +291,7 @@ def backtest(calibrated: DataFrame, events: DataFrame) -> DataFrame:
     rows = rows.select("name", "abi", "role", F.coalesce("storm", F.lit(0.0)).alias("storm"),
                        F.coalesce("flood", F.lit(0.0)).alias("flood"))
     rows = rows.withColumn("total", F.col("storm") + F.col("flood")).withColumn(
-        "ratio", F.bround(F.col("total") / F.col("abi"), 2)
+        "ratio", half_even(F.col("total") / F.col("abi"), 2)
     )
     verdict = (
         F.when(F.col("ratio").between(0.75, 1.33), F.lit("good"))
@@ -310,7 +310,7 @@ def flood_coverage(region_id: F.Column) -> F.Column:
 
 def pounds(col: F.Column) -> F.Column:
     """Money in whole pounds (ties to even)."""
-    return F.bround(col, 0)
+    return half_even(col, 0)
 
 
 def region_risk(annual: DataFrame, freq: DataFrame, levels: DataFrame, portfolio: DataFrame) -> DataFrame:
@@ -334,7 +334,7 @@ def region_risk(annual: DataFrame, freq: DataFrame, levels: DataFrame, portfolio
     )
     total = F.coalesce(F.col("storm_eal"), F.lit(0.0)) + F.coalesce(F.col("flood_eal"), F.lit(0.0))
     rows = rows.withColumn("total_raw", total).withColumn(
-        "eal_per_property", F.bround(F.col("total_raw") / F.col("properties"), 2)
+        "eal_per_property", half_even(F.col("total_raw") / F.col("properties"), 2)
     )
     rank = F.rank().over(Window.partitionBy(F.lit(0)).orderBy(F.col("eal_per_property").desc()))
     return rows.select(
@@ -346,9 +346,9 @@ def region_risk(annual: DataFrame, freq: DataFrame, levels: DataFrame, portfolio
         pounds(F.col("total_raw")).alias("total_eal"),
         pounds(F.col("loss_10")).alias("loss_10"),
         pounds(F.col("loss_200")).alias("loss_200"),
-        F.bround(F.col("storm_days_per_year"), 1).alias("storm_days_per_year"),
+        half_even(F.col("storm_days_per_year"), 1).alias("storm_days_per_year"),
         pounds(F.col("storm_loss_per_day")).alias("storm_loss_per_day"),
-        F.bround(F.col("flood_days_per_year"), 1).alias("flood_days_per_year"),
+        half_even(F.col("flood_days_per_year"), 1).alias("flood_days_per_year"),
         pounds(F.col("flood_loss_per_day")).alias("flood_loss_per_day"),
         "eal_per_property",
         flood_coverage(F.col("region_id")).alias("flood_coverage"),

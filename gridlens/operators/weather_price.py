@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.columns import half_even
 from gridlens.operators.losses import gust_thresholds
 from gridlens.operators.scalars import attach_one_row
 
@@ -54,9 +55,9 @@ def wind_deciles(daily: DataFrame, anomaly: DataFrame, bins: int = BINS) -> Data
     """Per wind bin: mean wind, mean anomaly in percent, mean price and days (1 place, half-even)."""
     rows = daily.join(anomaly, "day").join(wind_bins(daily, bins), "day")
     return rows.groupBy("bin").agg(
-        F.bround(F.avg("wind"), 1).alias("wind"),
-        F.bround(F.avg("anomaly") * F.lit(100.0), 1).alias("anomaly_pct"),
-        F.bround(F.avg("price"), 1).alias("price"),
+        half_even(F.avg("wind"), 1).alias("wind"),
+        half_even(F.avg("anomaly") * F.lit(100.0), 1).alias("anomaly_pct"),
+        half_even(F.avg("price"), 1).alias("price"),
         F.count(F.lit(1)).alias("days"),
     )
 
@@ -77,11 +78,11 @@ def weather_price_summary(daily: DataFrame, anomaly: DataFrame, storms: DataFram
         F.avg(F.when(windy, F.col("price"))).alias("windy_price"),
     )
     def pct(c: str) -> F.Column:
-        return F.bround(F.col(c) * F.lit(100.0), 1)
+        return half_even(F.col(c) * F.lit(100.0), 1)
 
     return agg.select(
         "first_day", "last_day", "days",
         pct("calm").alias("calm_anomaly_pct"), pct("windy").alias("windy_anomaly_pct"), pct("stormy").alias("storm_anomaly_pct"),
         "storm_days",
-        F.bround(F.col("calm_price") - F.col("windy_price"), 1).alias("calm_minus_windy"),
+        half_even(F.col("calm_price") - F.col("windy_price"), 1).alias("calm_minus_windy"),
     )

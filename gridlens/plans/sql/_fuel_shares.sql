@@ -1,0 +1,11 @@
+-- with: annual
+fuel_shares AS (
+  SELECT period_label, fuel_group, ord, share FROM (
+    SELECT period_label, 'wind' AS fuel_group, 0 AS ord, wind_pct AS share FROM annual
+    UNION ALL SELECT period_label, 'solar', 1, solar_pct FROM annual
+    UNION ALL SELECT period_label, 'nuclear', 2, nuclear_pct FROM annual
+    UNION ALL SELECT period_label, 'other_clean', 3, other_clean_pct FROM annual
+    UNION ALL SELECT period_label, 'gas', 4, gas_pct FROM annual
+    UNION ALL SELECT period_label, 'coal', 5, coal_pct FROM annual
+    UNION ALL SELECT period_label, 'other', 6, other_pct FROM annual) WHERE share IS NOT NULL
+)

@@ -1,0 +1,2 @@
+-- with: annual
+SELECT * FROM annual

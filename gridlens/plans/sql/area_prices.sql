@@ -1,0 +1,2 @@
+-- with: half_hours
+SELECT * FROM area_prices

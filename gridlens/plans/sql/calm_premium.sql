@@ -1,0 +1,6 @@
+-- with: half_hours
+SELECT region_id, calm_gas, windy_gas, CAST(floor(calm_price - windy_price + 0.5) AS BIGINT) AS premium FROM (
+  SELECT region_id, max(gas_pct) FILTER (WHERE band = 'Calm') AS calm_gas, max(gas_pct) FILTER (WHERE band = 'Windy') AS windy_gas,
+         max(price) FILTER (WHERE band = 'Calm') AS calm_price, max(price) FILTER (WHERE band = 'Windy') AS windy_price,
+         count(*) FILTER (WHERE band = 'Calm') AS c, count(*) FILTER (WHERE band = 'Windy') AS w
+  FROM wind_bands GROUP BY region_id) WHERE c > 0 AND w > 0

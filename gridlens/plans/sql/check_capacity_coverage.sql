@@ -1,0 +1,2 @@
+-- with: checks
+SELECT check_name, is_blocking, failures::BIGINT AS failures FROM checks WHERE check_name IN ('Technologies without a capacity actual, outlook and target')

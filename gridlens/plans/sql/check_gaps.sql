@@ -1,0 +1,2 @@
+-- with: checks
+SELECT check_name, is_blocking, failures::BIGINT AS failures FROM checks WHERE check_name IN ('National half-hours missing', 'GB generation half-hours missing')

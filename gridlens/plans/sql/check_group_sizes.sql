@@ -1,0 +1,2 @@
+-- with: checks
+SELECT check_name, is_blocking, failures::BIGINT AS failures FROM checks WHERE check_name IN ('Regional half-hours without all 18 regions', 'Weather hours without all 15 points', 'Price half-hours without all 14 regions')

@@ -1,0 +1,2 @@
+-- with: checks
+SELECT check_name, is_blocking, failures::BIGINT AS failures FROM checks WHERE check_name IN ('Downloads waiting to be loaded', 'Intensity outside 0-1,000 g/kWh', 'Prices outside -100p to 500p per kWh')

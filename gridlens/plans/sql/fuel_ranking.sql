@@ -1,0 +1,4 @@
+-- with: fuel_shares
+SELECT period_label, fuel_group, share,
+       CAST(row_number() OVER (PARTITION BY period_label ORDER BY share DESC, ord) AS INTEGER) AS rank, share >= 0.5 AS listed
+FROM fuel_shares

@@ -1,0 +1,4 @@
+-- with: fuel_shares
+SELECT fuel_group, min(y) AS first_year, arg_min(share, y) AS first_share, max(y) AS latest_year, arg_max(share, y) AS latest_share,
+       (array_agg(y ORDER BY share DESC, y))[1] AS peak_year, max(share) AS peak_share
+FROM (SELECT *, try_cast(period_label AS INTEGER) AS y FROM fuel_shares) WHERE y IS NOT NULL GROUP BY fuel_group

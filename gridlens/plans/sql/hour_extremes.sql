@@ -1,0 +1,9 @@
+-- with: half_hours
+SELECT region_id, season, cleanest_hour, dirtiest_hour, dearest_hour,
+       coalesce(dirtiest_hour BETWEEN 16 AND 19 AND dearest_hour BETWEEN 16 AND 19, false) AS evening_peak,
+       coalesce(cleanest_hour BETWEEN 10 AND 15, false) AS midday_clean
+FROM (SELECT region_id, season,
+             (array_agg(hour ORDER BY clean_pct DESC, hour) FILTER (WHERE clean_pct IS NOT NULL))[1] AS cleanest_hour,
+             (array_agg(hour ORDER BY clean_pct, hour) FILTER (WHERE clean_pct IS NOT NULL))[1] AS dirtiest_hour,
+             (array_agg(hour ORDER BY price DESC, hour) FILTER (WHERE price IS NOT NULL))[1] AS dearest_hour
+      FROM profile GROUP BY region_id, season)

@@ -1,0 +1,5 @@
+-- with: checks
+SELECT count(*) FILTER (WHERE failures > 0 AND is_blocking) AS blocking_failed,
+       count(*) FILTER (WHERE failures > 0 AND NOT is_blocking) AS warnings,
+       count(*) FILTER (WHERE failures > 0 AND is_blocking) = 0 AS export_allowed
+FROM checks
