@@ -148,11 +148,11 @@ def calibration_scales(
     """
     keys = keys or []
     storm_events = events.filter(F.col("fits") == "storm")
-    index = _event_window_sum(storms, storm_events, keys)
-    wind = storm_events.select(*[k for k in keys if k in events.columns], "name", "abi_wind")
-    ratio = index.join(F.broadcast(wind), [*[k for k in keys if k in events.columns], "name"]).groupBy(*keys).agg(
-        (F.sum("abi_wind") / F.sum("v")).alias("storm_scale")
-    )
+    event_keys = [k for k in keys if k in events.columns]
+    index = _event_window_sum(storms, storm_events, keys).groupBy(*keys).agg(F.sum("v").alias("index"))
+    wind = storm_events.groupBy(*event_keys).agg(F.sum("abi_wind").alias("wind"))
+    ratio = index.join(F.broadcast(wind), event_keys) if event_keys else index.crossJoin(F.broadcast(wind))
+    ratio = ratio.select(*keys, (F.col("wind") / F.col("index")).alias("storm_scale"))
     storm_year = storms.filter(F.year("day") == year).groupBy(*keys).agg(F.sum("loss").alias("storm_in_year"))
     flood_year = floods.filter(F.year("day") == year).agg(F.sum("loss").alias("flood_in_year"))
     out = ratio.join(storm_year, keys, "left") if keys else ratio.crossJoin(storm_year)
