@@ -131,3 +131,28 @@ def return_levels(year_losses: DataFrame, keys: list[str], periods: tuple[int, .
     rp = F.array(*[F.lit(t) for t in periods])
     exploded = both.select(*keys, "peril", F.posexplode("q").alias("i", "loss"))
     return exploded.select(*keys, "peril", F.element_at(rp, F.col("i") + 1).cast("int").alias("return_period"), "loss")
+
+
+def resampled_history(daily: DataFrame, runs: DataFrame, years: dict[str, tuple[int, int]], seed: int = SEED) -> DataFrame:
+    """Whole history years drawn with replacement, per run and peril (empty years included).
+
+    ``daily`` holds (peril, day, loss) of one group; ``runs`` has a ``run``
+    column. Slot i of run r picks year y0 + floor(u * n_years); the days of a
+    year picked twice appear twice, each tagged with its slot.
+    """
+    spines = []
+    for peril, (a, b) in years.items():
+        n = b - a + 1
+        slots = runs.select("run", F.lit(peril).alias("peril"), F.explode(F.sequence(F.lit(1), F.lit(n))).alias("slot"))
+        u = uniform_hash(F.lit(int(seed)), F.col("run"), F.col("peril"), F.col("slot"), F.lit("year"))
+        spines.append(slots.withColumn("year", (F.lit(a) + F.floor(u * n)).cast("int")))
+    picks = spines[0].unionByName(spines[1])
+    days = daily.withColumn("year", F.year("day"))
+    out = picks.join(days, ["peril", "year"])
+    return out.select("run", "peril", "slot", "day", "loss")
+
+
+def quantile_of_total(year_losses: DataFrame, keys: list[str], p: float) -> DataFrame:
+    """Per keys: the interpolated ``p`` quantile of the annual loss summed over perils."""
+    total = year_losses.groupBy(*keys, "sample_year").agg(F.sum("loss").alias("loss"))
+    return total.groupBy(*keys).agg(F.percentile("loss", F.lit(p)).alias("q"))

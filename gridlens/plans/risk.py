@@ -232,3 +232,111 @@ def weather_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
     pw = PriceWind(spark, root)
     return weather_price.weather_price_summary(pw.daily, pw.anomaly, pw.storms)
+
+
+# --------------------------------------------------------------------------- model studies
+
+# Sensitivity variants: (variant, group, damage exponent, calibration year of the storm
+# events (NULL = all of them), tail share of daily losses (0 = no fitted tail)).
+VARIANTS = [
+    ("base", "base", 3.0, None, 0.10),
+    ("storm calibrated on 2020", "calibration", 3.0, 2020, 0.10),
+    ("storm calibrated on 2022", "calibration", 3.0, 2022, 0.10),
+    ("damage power 2", "damage curve", 2.0, None, 0.10),
+    ("damage power 4", "damage curve", 4.0, None, 0.10),
+    ("tail on top 5% of days", "tail", 3.0, None, 0.05),
+    ("tail on top 20% of days", "tail", 3.0, None, 0.20),
+    ("no fitted tail", "tail", 3.0, None, 0.0),
+]
+VARIANT_SCHEMA = "variant string, variant_group string, power double, calibration_year int, tail_share double"
+NATIONAL_GROUP = ["peril", "region_id"]
+
+
+def _national(daily: DataFrame) -> DataFrame:
+    return daily.filter(F.col("region_id") == losses.NATIONAL)
+
+
+def sensitivity(spark: SparkSession, root: str, n_years: int = resampling.N_YEARS,
+                seed: int = resampling.SEED) -> DataFrame:
+    """National EAL and 1-in-200 under eight recalibrated model variants, all with one seed.
+
+    ``variant`` is an extra key through storm index, calibration, annual
+    losses, tail fit and simulation; it stays out of the random stream, so
+    every variant sees the same draws.
+    """
+    m = LossModel(spark, root)
+    variants = spark.createDataFrame(VARIANTS, VARIANT_SCHEMA)
+    keys = ["variant"]
+    storms = losses.storm_losses(m.tables.gust_days, m.portfolio, variants=variants)
+    events = m.events.crossJoin(F.broadcast(variants.select("variant", "calibration_year"))).filter(
+        F.col("calibration_year").isNull() | (F.year("start_day") == F.col("calibration_year"))
+    )
+    calibrated = losses.calibrate(storms, m.floods, events, keys)
+    annual = losses.annual_losses(calibrated, m.portfolio, keys)
+    eal = losses.national_eal(annual, keys)
+    daily = _national(losses.daily_losses(calibrated, keys)).join(
+        F.broadcast(variants.select("variant", "tail_share")), "variant"
+    ).checkpoint(eager=True)
+    spine = variants.select("variant").crossJoin(
+        spark.createDataFrame([(p, losses.NATIONAL) for p in losses.PERIL_YEARS], "peril string, region_id int")
+    )
+    freq = losses.frequency_severity(daily, spine, keys)
+    gk = [*keys, *NATIONAL_GROUP]
+    fits = tails.fit_tails(spark, daily, gk, share_col="tail_share")
+    ylt = resampling.year_loss_table(spark, daily, freq, fits, gk, n_years, seed, hash_keys=NATIONAL_GROUP)
+    rp200 = resampling.quantile_of_total(ylt, keys, 1.0 - 1.0 / 200)
+    rows = variants.select("variant", "variant_group").join(eal, keys, "left").join(rp200, keys, "left")
+    base = rows.filter(F.col("variant") == "base").select(F.col("total_eal").alias("base_eal"), F.col("q").alias("base_200"))
+    rows = rows.crossJoin(F.broadcast(base))
+    spread = rows.agg(F.min("q").alias("min_200"), F.max("q").alias("max_200"))
+    rows = rows.crossJoin(F.broadcast(spread))
+    return rows.select(
+        "variant",
+        "variant_group",
+        losses.pounds(F.col("total_eal")).alias("eal"),
+        losses.pounds(F.col("q")).alias("loss_200"),
+        F.round(F.lit(100.0) * (F.col("total_eal") / F.col("base_eal") - F.lit(1.0)), 1).alias("eal_change_pct"),
+        F.round(F.lit(100.0) * (F.col("q") / F.col("base_200") - F.lit(1.0)), 1).alias("loss_200_change_pct"),
+        losses.pounds(F.col("min_200")).alias("range_min_200"),
+        losses.pounds(F.col("max_200")).alias("range_max_200"),
+    )
+
+
+def seed_spread(spark: SparkSession, root: str, runs: int = 10, n_years: int = resampling.N_YEARS,
+                first_seed: int = resampling.SEED) -> DataFrame:
+    """Smallest and largest national 1-in-200 over ``runs`` consecutive seeds."""
+    m = LossModel(spark, root)
+    seeds = spark.range(first_seed, first_seed + runs).select(F.col("id").cast("int").alias("seed"))
+    daily = _national(m.daily).crossJoin(F.broadcast(seeds))
+    freq = _national(m.freq).crossJoin(F.broadcast(seeds))
+    fits = _national(m.fits).crossJoin(F.broadcast(seeds))
+    gk = ["seed", *NATIONAL_GROUP]
+    ylt = resampling.year_loss_table(spark, daily, freq, fits, gk, n_years, seed="seed", hash_keys=NATIONAL_GROUP)
+    q = resampling.quantile_of_total(ylt, ["seed"], 1.0 - 1.0 / 200)
+    return q.agg(losses.pounds(F.min("q")).alias("min_200"), losses.pounds(F.max("q")).alias("max_200"))
+
+
+def history_bootstrap(spark: SparkSession, root: str, runs: int = 30, n_years: int = resampling.N_YEARS,
+                      seed: int = resampling.SEED) -> DataFrame:
+    """National 1-in-200 when the history years are redrawn with replacement, refitted
+    without recalibrating: the 10th, 50th and 90th percentile over ``runs`` runs."""
+    m = LossModel(spark, root)
+    run_ids = spark.range(runs).select(F.col("id").cast("int").alias("run"))
+    nat = _national(m.daily).select("peril", "day", "loss")
+    drawn = resampling.resampled_history(nat, run_ids, losses.PERIL_YEARS, seed)
+    daily = drawn.withColumn("region_id", F.lit(losses.NATIONAL)).checkpoint(eager=True)
+    gk = ["run", *NATIONAL_GROUP]
+    spine = run_ids.crossJoin(
+        spark.createDataFrame([(p, losses.NATIONAL) for p in losses.PERIL_YEARS], "peril string, region_id int")
+    )
+    freq = losses.frequency_severity(daily, spine, ["run"])
+    fits = tails.fit_tails(spark, daily, gk)
+    ylt = resampling.year_loss_table(spark, daily, freq, fits, gk, n_years, seed, hash_keys=gk)
+    q = resampling.quantile_of_total(ylt, ["run"], 1.0 - 1.0 / 200)
+    out = q.agg(F.percentile("q", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("p"), F.count(F.lit(1)).alias("runs"))
+    return out.select(
+        losses.pounds(F.col("p")[0]).alias("p10_200"),
+        losses.pounds(F.col("p")[1]).alias("p50_200"),
+        losses.pounds(F.col("p")[2]).alias("p90_200"),
+        "runs",
+    )
