@@ -27,79 +27,61 @@ E0, N0 = 400000.0, -100000.0
 LATITUDE_ITERATIONS = 6
 
 
-def _ll_to_cartesian(lat: F.Column, lon: F.Column, a: float, b: float):
-    e2 = (a * a - b * b) / (a * a)
-    nu = F.lit(a) / F.sqrt(F.lit(1.0) - F.lit(e2) * F.pow(F.sin(lat), 2))
-    x = nu * F.cos(lat) * F.cos(lon)
-    y = nu * F.cos(lat) * F.sin(lon)
-    z = nu * F.lit(1.0 - e2) * F.sin(lat)
-    return x, y, z
-
+def project_points(points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add British National Grid ``easting`` and ``northing`` (metres) to WGS84 degrees.
 
-def _helmert(x: F.Column, y: F.Column, z: F.Column):
+    Each step is its own column: later steps use earlier ones several times,
+    and separate columns keep the expression tree linear instead of doubling.
+    """
+    c = F.col
+    wa, wb, aa, ab = WGS84_A, WGS84_B, AIRY_A, AIRY_B
+    we2 = (wa * wa - wb * wb) / (wa * wa)
+    ae2 = (aa * aa - ab * ab) / (aa * aa)
     tx, ty, tz = HELMERT_T
-    s = HELMERT_S_PPM * 1e-6
+    sc = 1 + HELMERT_S_PPM * 1e-6
     rx, ry, rz = (math.radians(r / 3600.0) for r in HELMERT_R_SEC)
-    x2 = F.lit(tx) + x * F.lit(1 + s) - y * F.lit(rz) + z * F.lit(ry)
-    y2 = F.lit(ty) + x * F.lit(rz) + y * F.lit(1 + s) - z * F.lit(rx)
-    z2 = F.lit(tz) - x * F.lit(ry) + y * F.lit(rx) + z * F.lit(1 + s)
-    return x2, y2, z2
-
-
-def _cartesian_to_ll(x: F.Column, y: F.Column, z: F.Column, a: float, b: float):
-    e2 = (a * a - b * b) / (a * a)
-    p = F.sqrt(x * x + y * y)
-    lat = F.atan2(z, p * F.lit(1.0 - e2))
+    n = (aa - ab) / (aa + ab)
+    tmp = ["_phi", "_lam", "_nu0", "_x", "_y", "_z", "_x2", "_y2", "_z2", "_p", "_lat", "_k", "_nu", "_rho", "_eta2",
+           "_t2", "_d", "_s", "_m", "_dl"]
+    out = points.withColumn("_phi", F.radians(c(lat))).withColumn("_lam", F.radians(c(lon)))
+    out = out.withColumn("_nu0", F.lit(wa) / F.sqrt(F.lit(1.0) - F.lit(we2) * F.pow(F.sin(c("_phi")), 2)))
+    out = out.withColumn("_x", c("_nu0") * F.cos(c("_phi")) * F.cos(c("_lam")))
+    out = out.withColumn("_y", c("_nu0") * F.cos(c("_phi")) * F.sin(c("_lam")))
+    out = out.withColumn("_z", c("_nu0") * F.lit(1.0 - we2) * F.sin(c("_phi")))
+    out = out.withColumn("_x2", F.lit(tx) + c("_x") * F.lit(sc) - c("_y") * F.lit(rz) + c("_z") * F.lit(ry))
+    out = out.withColumn("_y2", F.lit(ty) + c("_x") * F.lit(rz) + c("_y") * F.lit(sc) - c("_z") * F.lit(rx))
+    out = out.withColumn("_z2", F.lit(tz) - c("_x") * F.lit(ry) + c("_y") * F.lit(rx) + c("_z") * F.lit(sc))
+    out = out.withColumn("_p", F.sqrt(c("_x2") * c("_x2") + c("_y2") * c("_y2")))
+    out = out.withColumn("_lat", F.atan2(c("_z2"), c("_p") * F.lit(1.0 - ae2)))
     for _ in range(LATITUDE_ITERATIONS):
-        nu = F.lit(a) / F.sqrt(F.lit(1.0) - F.lit(e2) * F.pow(F.sin(lat), 2))
-        lat = F.atan2(z + F.lit(e2) * nu * F.sin(lat), p)
-    return lat, F.atan2(y, x)
-
-
-def national_grid(lat: F.Column):
-    """Series terms of the National Grid projection at OSGB36 latitude ``lat`` (radians)."""
-    a, b = AIRY_A, AIRY_B
-    e2 = (a * a - b * b) / (a * a)
-    n = (a - b) / (a + b)
-    sin_lat, cos_lat = F.sin(lat), F.cos(lat)
-    tan2 = F.pow(F.tan(lat), 2)
-    k = F.lit(1.0) - F.lit(e2) * F.pow(sin_lat, 2)
-    nu = F.lit(a * F0) / F.sqrt(k)
-    rho = F.lit(a * F0 * (1 - e2)) * F.pow(k, -1.5)
-    eta2 = nu / rho - F.lit(1.0)
-    d = lat - F.lit(LAT0)
-    s = lat + F.lit(LAT0)
-    m = F.lit(b * F0) * (
-        F.lit(1 + n + 1.25 * n**2 + 1.25 * n**3) * d
-        - F.lit(3 * n + 3 * n**2 + 21.0 / 8 * n**3) * F.sin(d) * F.cos(s)
-        + F.lit(15.0 / 8 * n**2 + 15.0 / 8 * n**3) * F.sin(F.lit(2.0) * d) * F.cos(F.lit(2.0) * s)
-        - F.lit(35.0 / 24 * n**3) * F.sin(F.lit(3.0) * d) * F.cos(F.lit(3.0) * s)
+        nu = F.lit(aa) / F.sqrt(F.lit(1.0) - F.lit(ae2) * F.pow(F.sin(c("_lat")), 2))
+        out = out.withColumn("_lat", F.atan2(c("_z2") + F.lit(ae2) * nu * F.sin(c("_lat")), c("_p")))
+    out = out.withColumn("_dl", F.atan2(c("_y2"), c("_x2")) - F.lit(LON0))
+    out = out.withColumn("_k", F.lit(1.0) - F.lit(ae2) * F.pow(F.sin(c("_lat")), 2))
+    out = out.withColumn("_nu", F.lit(aa * F0) / F.sqrt(c("_k")))
+    out = out.withColumn("_rho", F.lit(aa * F0 * (1 - ae2)) * F.pow(c("_k"), -1.5))
+    out = out.withColumn("_eta2", c("_nu") / c("_rho") - F.lit(1.0))
+    out = out.withColumn("_t2", F.pow(F.tan(c("_lat")), 2))
+    out = out.withColumn("_d", c("_lat") - F.lit(LAT0)).withColumn("_s", c("_lat") + F.lit(LAT0))
+    out = out.withColumn("_m", F.lit(ab * F0) * (
+        F.lit(1 + n + 1.25 * n**2 + 1.25 * n**3) * c("_d")
+        - F.lit(3 * n + 3 * n**2 + 21.0 / 8 * n**3) * F.sin(c("_d")) * F.cos(c("_s"))
+        + F.lit(15.0 / 8 * n**2 + 15.0 / 8 * n**3) * F.sin(F.lit(2.0) * c("_d")) * F.cos(F.lit(2.0) * c("_s"))
+        - F.lit(35.0 / 24 * n**3) * F.sin(F.lit(3.0) * c("_d")) * F.cos(F.lit(3.0) * c("_s"))
+    ))
+    sin_l, cos_l, nu, t2, eta2 = F.sin(c("_lat")), F.cos(c("_lat")), c("_nu"), c("_t2"), c("_eta2")
+    ii = nu / F.lit(2.0) * sin_l * cos_l
+    iii = nu / F.lit(24.0) * sin_l * F.pow(cos_l, 3) * (F.lit(5.0) - t2 + F.lit(9.0) * eta2)
+    iiia = nu / F.lit(720.0) * sin_l * F.pow(cos_l, 5) * (F.lit(61.0) - F.lit(58.0) * t2 + F.pow(t2, 2))
+    iv = nu * cos_l
+    v = nu / F.lit(6.0) * F.pow(cos_l, 3) * (nu / c("_rho") - t2)
+    vi = nu / F.lit(120.0) * F.pow(cos_l, 5) * (
+        F.lit(5.0) - F.lit(18.0) * t2 + F.pow(t2, 2) + F.lit(14.0) * eta2 - F.lit(58.0) * t2 * eta2
     )
-    i = m + F.lit(N0)
-    ii = nu / F.lit(2.0) * sin_lat * cos_lat
-    iii = nu / F.lit(24.0) * sin_lat * F.pow(cos_lat, 3) * (F.lit(5.0) - tan2 + F.lit(9.0) * eta2)
-    iiia = nu / F.lit(720.0) * sin_lat * F.pow(cos_lat, 5) * (F.lit(61.0) - F.lit(58.0) * tan2 + F.pow(tan2, 2))
-    iv = nu * cos_lat
-    v = nu / F.lit(6.0) * F.pow(cos_lat, 3) * (nu / rho - tan2)
-    vi = nu / F.lit(120.0) * F.pow(cos_lat, 5) * (
-        F.lit(5.0) - F.lit(18.0) * tan2 + F.pow(tan2, 2) + F.lit(14.0) * eta2 - F.lit(58.0) * tan2 * eta2
-    )
-    return i, ii, iii, iiia, iv, v, vi
-
-
-def project_points(points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add British National Grid ``easting`` and ``northing`` (metres) to WGS84 degrees."""
-    phi = F.radians(F.col(lat))
-    lam = F.radians(F.col(lon))
-    x, y, z = _ll_to_cartesian(phi, lam, WGS84_A, WGS84_B)
-    x, y, z = _helmert(x, y, z)
-    phi2, lam2 = _cartesian_to_ll(x, y, z, AIRY_A, AIRY_B)
-    out = points.withColumn("__lat", phi2).withColumn("__lon", lam2)
-    i, ii, iii, iiia, iv, v, vi = national_grid(F.col("__lat"))
-    dl = F.col("__lon") - F.lit(LON0)
-    northing = i + ii * F.pow(dl, 2) + iii * F.pow(dl, 4) + iiia * F.pow(dl, 6)
-    easting = F.lit(E0) + iv * dl + v * F.pow(dl, 3) + vi * F.pow(dl, 5)
-    return out.withColumn("easting", easting).withColumn("northing", northing).drop("__lat", "__lon")
+    dl = c("_dl")
+    out = out.withColumn("northing", c("_m") + F.lit(N0) + ii * F.pow(dl, 2) + iii * F.pow(dl, 4) + iiia * F.pow(dl, 6))
+    out = out.withColumn("easting", F.lit(E0) + iv * dl + v * F.pow(dl, 3) + vi * F.pow(dl, 5))
+    return out.drop(*tmp)
 
 
 # --------------------------------------------------------------------------- regions

@@ -340,3 +340,49 @@ def history_bootstrap(spark: SparkSession, root: str, runs: int = 30, n_years: i
         losses.pounds(F.col("p")[2]).alias("p90_200"),
         "runs",
     )
+
+
+# --------------------------------------------------------------------------- spatial and the full build
+
+
+def project_points(spark: SparkSession, root: str) -> DataFrame:
+    """British National Grid easting and northing of every flood area."""
+    from gridlens.operators import spatial
+
+    areas = Tables(spark, root).flood_areas
+    return spatial.project_points(areas).select("code", "easting", "northing")
+
+
+def loss_model_build(spark: SparkSession, root: str, out: str | None = None, n_years: int = resampling.N_YEARS) -> DataFrame:
+    """End-to-end loss model: calibrated losses, fits, simulations, regional and national
+    results, back-test, sensitivity and the price study, written as JSON result files.
+    Returns one row per file written."""
+    import os
+
+    from gridlens.operators import weather_price
+    from gridlens.plans.export import write_json_records
+
+    m = LossModel(spark, root, n_years=n_years)
+    pw = PriceWind(spark, root)
+    out = out or os.path.join(sinks.new_run_dir(spark, "loss-model"), "results")
+    results = {
+        "regions": (losses.region_risk(m.annual, m.freq, m.levels, m.portfolio), ["region_id"]),
+        "gb": (losses.portfolio_risk(m.annual, m.calibrated, m.year_losses, m.levels, m.portfolio), []),
+        "gb_curve": (m.levels.filter(F.col("region_id") == losses.NATIONAL), ["peril", "return_period"]),
+        "gb_history": (losses.loss_history(m.annual), ["year"]),
+        "gb_worst_days": (losses.worst_days(m.calibrated), ["rank"]),
+        "checks": (losses.backtest(m.calibrated, m.events), ["name"]),
+        "sensitivity": (sensitivity(spark, root, n_years=n_years), ["variant"]),
+        "seed_spread": (seed_spread(spark, root, n_years=n_years), []),
+        "history_bootstrap": (history_bootstrap(spark, root, n_years=n_years), []),
+        "prices": (weather_price.weather_price_summary(pw.daily, pw.anomaly, pw.storms), []),
+        "price_deciles": (weather_price.wind_deciles(pw.daily, pw.anomaly), ["bin"]),
+        "meta": (spark.range(1).select(F.lit(losses.STORM_YEARS[0]).alias("storm_from"), F.lit(losses.STORM_YEARS[1]).alias("storm_to"),
+                                       F.lit(losses.FLOOD_YEARS[0]).alias("flood_from"), F.lit(losses.FLOOD_YEARS[1]).alias("flood_to"),
+                                       F.lit(n_years).alias("simulated_years")), []),
+    }
+    listing = []
+    for name, (df, order) in results.items():
+        path, rows = write_json_records(df, os.path.join(out, name), order)
+        listing.append((name, path, rows))
+    return spark.createDataFrame(listing, "name string, path string, rows bigint")
