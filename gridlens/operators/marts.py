@@ -136,25 +136,29 @@ def on_track(
 
 
 def region_periods(regional_intensity: DataFrame, first_key: int = 20180511) -> DataFrame:
-    """Inclusive local date-key bounds per calendar year (clipped to data) and for L12M."""
+    """Inclusive local date-key bounds per calendar year (clipped to data) and for L12M.
+
+    One aggregate gives the last key; every period row is exploded from that
+    single row, so the fact is read once.
+    """
     last = regional_intensity.agg(F.max("date_key").alias("last_key"))
     first_day = date_of_key(F.lit(first_key))
     last_day = date_of_key(F.col("last_key"))
-    years = last.select(
-        "last_key",
-        F.explode(F.sequence(F.year(first_day), F.year(last_day))).alias("year"),
-    )
-    yearly = years.select(
-        F.col("year").cast("string").alias("period_label"),
-        F.greatest(F.col("year") * 10000 + 101, F.lit(first_key)).cast("int").alias("start_key"),
-        F.least(F.col("year") * 10000 + 1231, F.col("last_key")).cast("int").alias("end_key"),
+
+    def period(label: F.Column, start: F.Column, end: F.Column) -> F.Column:
+        return F.struct(label.alias("period_label"), start.cast("int").alias("start_key"), end.cast("int").alias("end_key"))
+
+    yearly = F.transform(
+        F.sequence(F.year(first_day), F.year(last_day)),
+        lambda y: period(
+            y.cast("string"), F.greatest(y * 10000 + 101, F.lit(first_key)), F.least(y * 10000 + 1231, F.col("last_key"))
+        ),
     )
-    trailing = last.select(
-        F.lit("L12M").alias("period_label"),
-        key_of_date(F.date_add(F.add_months(last_day, -12), 1)).alias("start_key"),
-        F.col("last_key").cast("int").alias("end_key"),
+    trailing = period(F.lit("L12M"), key_of_date(F.date_add(F.add_months(last_day, -12), 1)), F.col("last_key"))
+    rows = last.filter(F.col("last_key").isNotNull()).select(
+        F.explode(F.concat(yearly, F.array(trailing))).alias("p")
     )
-    return yearly.unionByName(trailing).filter(F.col("end_key").isNotNull())
+    return rows.select("p.period_label", "p.start_key", "p.end_key")
 
 
 def _in_periods(df: DataFrame, periods: DataFrame) -> DataFrame:

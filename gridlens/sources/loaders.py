@@ -80,19 +80,26 @@ def load_regional_intensity(feed_files: DataFrame, regional_feed: DataFrame) ->
 
 
 def regional_mix_from_entries(entries: DataFrame, keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
-    """MAX share per (period, region, fuel) over entries with a known fuel and a share."""
-    mix = entries.select(*keys, "period_start_utc", "region_id", F.explode("generationmix").alias("m"))
+    """MAX share per (period, region, fuel) over entries with a known fuel and a share.
+
+    Local time keys are computed per entry, before the fuel explode multiplies
+    the rows by ten; they depend only on the period, so they ride along as
+    grouping keys.
+    """
+    timed = add_local_time_keys(entries.select(*keys, "period_start_utc", "region_id", "generationmix"), keep_local=False)
+    mix = timed.select(*keys, "period_start_utc", "region_id", "date_key", "half_hour", F.explode("generationmix").alias("m"))
     mix = mix.select(
         *keys,
         "period_start_utc",
         "region_id",
+        "date_key",
+        "half_hour",
         fuel_id_of(F.col("m.fuel")).alias("fuel_id"),
         F.col("m.perc").alias("perc"),
     ).filter(F.col("fuel_id").isNotNull() & F.col("perc").isNotNull())
-    out = mix.groupBy(*keys, "period_start_utc", "region_id", "fuel_id").agg(
+    return mix.groupBy(*keys, "period_start_utc", "region_id", "fuel_id", "date_key", "half_hour").agg(
         half_up(F.max("perc"), 1).cast("decimal(4,1)").alias("share_pct")
     )
-    return add_local_time_keys(out, keep_local=False)
 
 
 def load_regional_mix(feed_files: DataFrame, regional_feed: DataFrame) -> DataFrame:
@@ -144,16 +151,18 @@ def empty_national_windows(feed_files: DataFrame, national_feed: DataFrame) -> D
 def load_national_mix(feed_files: DataFrame, national_feed: DataFrame) -> DataFrame:
     """National mix fact: MAX share per half-hour and fuel, one decimal."""
     rows = _national_rows(feed_files, national_feed, "generation_mix")
-    mix = rows.select("window_start", "period_start_utc", F.explode("generationmix").alias("m")).select(
+    timed = add_local_time_keys(rows.select("window_start", "period_start_utc", "generationmix"), keep_local=False)
+    mix = timed.select("window_start", "period_start_utc", "date_key", "half_hour", F.explode("generationmix").alias("m")).select(
         "window_start",
         "period_start_utc",
+        "date_key",
+        "half_hour",
         fuel_id_of(F.col("m.fuel")).alias("fuel_id"),
         F.col("m.perc").alias("perc"),
     ).filter(F.col("fuel_id").isNotNull() & F.col("perc").isNotNull())
-    out = mix.groupBy("window_start", "period_start_utc", "fuel_id").agg(
+    return mix.groupBy("window_start", "period_start_utc", "fuel_id", "date_key", "half_hour").agg(
         half_up(F.max("perc"), 1).cast("decimal(4,1)").alias("share_pct")
     )
-    return add_local_time_keys(out, keep_local=False)
 
 
 # --------------------------------------------------------------------------- generation
