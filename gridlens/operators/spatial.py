@@ -41,8 +41,7 @@ def project_points(points: DataFrame, lat: str = "lat", lon: str = "lon") -> Dat
     sc = 1 + HELMERT_S_PPM * 1e-6
     rx, ry, rz = (math.radians(r / 3600.0) for r in HELMERT_R_SEC)
     n = (aa - ab) / (aa + ab)
-    tmp = ["_phi", "_lam", "_nu0", "_x", "_y", "_z", "_x2", "_y2", "_z2", "_p", "_lat", "_k", "_nu", "_rho", "_eta2",
-           "_t2", "_d", "_s", "_m", "_dl"]
+    tmp = ["_phi", "_lam", "_nu0", "_x", "_y", "_z", "_x2", "_y2", "_z2", "_p", "_lat"]
     out = points.withColumn("_phi", F.radians(c(lat))).withColumn("_lam", F.radians(c(lon)))
     out = out.withColumn("_nu0", F.lit(wa) / F.sqrt(F.lit(1.0) - F.lit(we2) * F.pow(F.sin(c("_phi")), 2)))
     out = out.withColumn("_x", c("_nu0") * F.cos(c("_phi")) * F.cos(c("_lam")))
@@ -56,20 +55,32 @@ def project_points(points: DataFrame, lat: str = "lat", lon: str = "lon") -> Dat
     for _ in range(LATITUDE_ITERATIONS):
         nu = F.lit(aa) / F.sqrt(F.lit(1.0) - F.lit(ae2) * F.pow(F.sin(c("_lat")), 2))
         out = out.withColumn("_lat", F.atan2(c("_z2") + F.lit(ae2) * nu * F.sin(c("_lat")), c("_p")))
-    out = out.withColumn("_dl", F.atan2(c("_y2"), c("_x2")) - F.lit(LON0))
-    out = out.withColumn("_k", F.lit(1.0) - F.lit(ae2) * F.pow(F.sin(c("_lat")), 2))
+    out = out.withColumn("_lon2", F.atan2(c("_y2"), c("_x2")))
+    out = osgb36_to_grid(out, "_lat", "_lon2")
+    return out.drop(*tmp, "_lon2")
+
+
+def osgb36_to_grid(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Add ``easting`` and ``northing`` from OSGB36 latitude and longitude columns in radians."""
+    c = F.col
+    aa, ab = AIRY_A, AIRY_B
+    ae2 = (aa * aa - ab * ab) / (aa * aa)
+    n = (aa - ab) / (aa + ab)
+    tmp = ["_k", "_nu", "_rho", "_eta2", "_t2", "_d", "_s", "_m", "_dl", "_gl"]
+    out = df.withColumn("_gl", c(lat)).withColumn("_dl", c(lon) - F.lit(LON0))
+    out = out.withColumn("_k", F.lit(1.0) - F.lit(ae2) * F.pow(F.sin(c("_gl")), 2))
     out = out.withColumn("_nu", F.lit(aa * F0) / F.sqrt(c("_k")))
     out = out.withColumn("_rho", F.lit(aa * F0 * (1 - ae2)) * F.pow(c("_k"), -1.5))
     out = out.withColumn("_eta2", c("_nu") / c("_rho") - F.lit(1.0))
-    out = out.withColumn("_t2", F.pow(F.tan(c("_lat")), 2))
-    out = out.withColumn("_d", c("_lat") - F.lit(LAT0)).withColumn("_s", c("_lat") + F.lit(LAT0))
+    out = out.withColumn("_t2", F.pow(F.tan(c("_gl")), 2))
+    out = out.withColumn("_d", c("_gl") - F.lit(LAT0)).withColumn("_s", c("_gl") + F.lit(LAT0))
     out = out.withColumn("_m", F.lit(ab * F0) * (
         F.lit(1 + n + 1.25 * n**2 + 1.25 * n**3) * c("_d")
         - F.lit(3 * n + 3 * n**2 + 21.0 / 8 * n**3) * F.sin(c("_d")) * F.cos(c("_s"))
         + F.lit(15.0 / 8 * n**2 + 15.0 / 8 * n**3) * F.sin(F.lit(2.0) * c("_d")) * F.cos(F.lit(2.0) * c("_s"))
         - F.lit(35.0 / 24 * n**3) * F.sin(F.lit(3.0) * c("_d")) * F.cos(F.lit(3.0) * c("_s"))
     ))
-    sin_l, cos_l, nu, t2, eta2 = F.sin(c("_lat")), F.cos(c("_lat")), c("_nu"), c("_t2"), c("_eta2")
+    sin_l, cos_l, nu, t2, eta2 = F.sin(c("_gl")), F.cos(c("_gl")), c("_nu"), c("_t2"), c("_eta2")
     ii = nu / F.lit(2.0) * sin_l * cos_l
     iii = nu / F.lit(24.0) * sin_l * F.pow(cos_l, 3) * (F.lit(5.0) - t2 + F.lit(9.0) * eta2)
     iiia = nu / F.lit(720.0) * sin_l * F.pow(cos_l, 5) * (F.lit(61.0) - F.lit(58.0) * t2 + F.pow(t2, 2))
