@@ -1,0 +1,8 @@
+-- with: annual
+SELECT y::INTEGER AS year,
+       l12m_clean_pct + (95.0 - l12m_clean_pct) * (y + 0.5 - now) / (2030.5 - now) AS needed_pct,
+       l12m_clean_pct + slope * (y + 0.5 - now) AS trend_pct
+FROM (SELECT l12m_clean_pct, slope,
+             year(last_period_utc) + (month(last_period_utc) - 1) / 12.0 - 0.5 + day(last_period_utc) / 365.0 AS now
+      FROM on_track) o,
+     LATERAL (SELECT unnest(generate_series(CAST(ceil(o.now) AS BIGINT), 2030)) AS y) g

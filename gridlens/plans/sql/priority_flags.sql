@@ -1,0 +1,13 @@
+-- with: progress, region_summary, half_hours
+SELECT 'capacity_gap' AS finding, (SELECT max(shortfall_gw) FROM progress) AS value
+UNION ALL
+SELECT 'scotland_gap', s - l FROM (
+  SELECT max(clean_pct) FILTER (WHERE region_id IN (1, 2)) AS s, min(clean_pct) AS l
+  FROM region_summary WHERE period_label = 'L12M' AND region_id BETWEEN 1 AND 14 AND clean_pct IS NOT NULL)
+WHERE s IS NOT NULL AND l IS NOT NULL
+UNION ALL
+SELECT 'calm_gas', gas_pct FROM wind_bands WHERE region_id = 18 AND band = 'Calm' AND gas_pct >= 10
+UNION ALL
+SELECT 'calm_premium', CAST(floor(c.price - w.price + 0.5) AS DOUBLE)
+FROM wind_bands c JOIN wind_bands w ON c.region_id = w.region_id AND c.band = 'Calm' AND w.band = 'Windy'
+WHERE c.region_id = 18 AND floor(c.price - w.price + 0.5) >= 1
