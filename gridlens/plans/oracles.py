@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+"""Independent SQL (DuckDB dialect) stating what several jobs return, used to test them.
 
 Each ``sql/<name>.sql`` file computes the result of the job of that name from
 the raw tables registered as views under their own names. Shared steps live
@@ -48,5 +48,5 @@ def sql_for(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
+    """Every query that has independent SQL, by name."""
     return {p.stem: sql_for(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

@@ -70,7 +70,10 @@ class LossModel:
 
     @cached_property
     def year_losses(self) -> DataFrame:
-        return resampling.year_loss_table(self.spark, self.daily, self.freq, self.fits, GROUP, self.n_years, self.seed)
+        # Return levels, simulated means and exports all read the simulated
+        # years: cut their lineage once so the simulation runs once.
+        ylt = resampling.year_loss_table(self.spark, self.daily, self.freq, self.fits, GROUP, self.n_years, self.seed)
+        return ylt.checkpoint(eager=True)
 
     @cached_property
     def levels(self) -> DataFrame:
