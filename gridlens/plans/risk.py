@@ -68,12 +68,15 @@ class LossModel:
     def fits(self) -> DataFrame:
         return tails.fit_tails(self.spark, self.daily, GROUP)
 
+    def materialize_simulation(self) -> "LossModel":
+        """Run the simulation once (lineage cut) for jobs that read the simulated years twice."""
+        self.__dict__["year_losses"] = self.year_losses.checkpoint(eager=True)
+        self.__dict__.pop("levels", None)
+        return self
+
     @cached_property
     def year_losses(self) -> DataFrame:
-        # Return levels, simulated means and exports all read the simulated
-        # years: cut their lineage once so the simulation runs once.
-        ylt = resampling.year_loss_table(self.spark, self.daily, self.freq, self.fits, GROUP, self.n_years, self.seed)
-        return ylt.checkpoint(eager=True)
+        return resampling.year_loss_table(self.spark, self.daily, self.freq, self.fits, GROUP, self.n_years, self.seed)
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -139,7 +142,7 @@ def region_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_risk(spark: SparkSession, root: str) -> DataFrame:
     """One national row of historical and simulated losses and the calibration check."""
-    m = LossModel(spark, root)
+    m = LossModel(spark, root).materialize_simulation()
     return losses.portfolio_risk(m.annual, m.calibrated, m.year_losses, m.levels, m.portfolio)
 
 
@@ -365,7 +368,7 @@ def loss_model_build(spark: SparkSession, root: str, out: str | None = None, n_y
     from gridlens.operators import weather_price
     from gridlens.plans.export import write_json_records
 
-    m = LossModel(spark, root, n_years=n_years)
+    m = LossModel(spark, root, n_years=n_years).materialize_simulation()
     pw = PriceWind(spark, root)
     out = out or os.path.join(sinks.new_run_dir(spark, "loss-model"), "results")
     results = {

@@ -52,7 +52,7 @@ def regional_entries(feed_files: DataFrame, regional_feed: DataFrame, files: Dat
     rows = rows_of_files(regional_feed, files).withColumn(
         "period_start_utc", parse_utc_minute("period_from")
     )
-    return rows.filter(_in_window("period_start_utc")).filter(
+    entries = rows.filter(_in_window("period_start_utc")).filter(
         F.col("intensity.forecast").between(0, 1000)
     ).select(
         "file_id",
@@ -63,15 +63,20 @@ def regional_entries(feed_files: DataFrame, regional_feed: DataFrame, files: Dat
         F.col("intensity.index").alias("intensity_index"),
         "generationmix",
     )
+    # Local keys depend only on the period: compute them once per entry, then
+    # hash the compact entries by (region, local day). Every later aggregate
+    # (per period and region, per fuel, per day) groups on a superset of these
+    # keys, so none of them shuffles the ten-times-larger exploded rows again.
+    entries = add_local_time_keys(entries, keep_local=False)
+    return entries.repartition("region_id", "date_key")
 
 
 def regional_intensity_from_entries(entries: DataFrame, keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
     """MAX forecast and, separately, MAX index string per (period, region)."""
-    out = entries.groupBy(*keys, "period_start_utc", "region_id").agg(
+    return entries.groupBy(*keys, "period_start_utc", "region_id", "date_key", "half_hour").agg(
         F.max("forecast").cast("smallint").alias("intensity"),
         F.max("intensity_index").alias("intensity_index"),
     )
-    return add_local_time_keys(out, keep_local=False)
 
 
 def load_regional_intensity(feed_files: DataFrame, regional_feed: DataFrame) -> DataFrame:
@@ -82,12 +87,10 @@ def load_regional_intensity(feed_files: DataFrame, regional_feed: DataFrame) ->
 def regional_mix_from_entries(entries: DataFrame, keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
     """MAX share per (period, region, fuel) over entries with a known fuel and a share.
 
-    Local time keys are computed per entry, before the fuel explode multiplies
-    the rows by ten; they depend only on the period, so they ride along as
-    grouping keys.
+    Local time keys come with the entries (computed before the fuel explode
+    multiplies the rows by ten) and ride along as grouping keys.
     """
-    timed = add_local_time_keys(entries.select(*keys, "period_start_utc", "region_id", "generationmix"), keep_local=False)
-    mix = timed.select(*keys, "period_start_utc", "region_id", "date_key", "half_hour", F.explode("generationmix").alias("m"))
+    mix = entries.select(*keys, "period_start_utc", "region_id", "date_key", "half_hour", F.explode("generationmix").alias("m"))
     mix = mix.select(
         *keys,
         "period_start_utc",
