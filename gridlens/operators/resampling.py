@@ -74,6 +74,10 @@ def year_loss_table(
     the keys that enter the random stream (default: all keys); leave a variant
     out of them so that variants share draws. ``seed`` is an int or the name
     of a key column holding the seed.
+
+    Per draw the plan only handles integers: each group gets a small id for
+    the joins and aggregates and a 64-bit stream seed hashed once from
+    (seed, hash keys); the group keys are joined back on the final sums.
     """
     hash_keys = keys if hash_keys is None else hash_keys
     seed_col = F.col(seed) if isinstance(seed, str) else F.lit(int(seed))
@@ -82,37 +86,41 @@ def year_loss_table(
         groups = groups.join(fits.select(*keys, "threshold", "shape", "scale"), keys, "left")
     else:
         groups = groups.select("*", *[F.lit(None).cast("double").alias(c) for c in ("threshold", "shape", "scale")])
+    # Group ids over a table with one row per group (a few hundred at most).
+    groups = groups.withColumn("gid", F.dense_rank().over(Window.orderBy(*keys)).cast("int"))
+    groups = groups.withColumn("gh", F.xxhash64(seed_col, *[F.col(k) for k in hash_keys])).checkpoint(eager=True)
+    ids = groups.select(*keys, "gid")
+    g = groups.select("gid", "gh", "days_per_year", "loss_days", "threshold", "shape", "scale")
 
     n_blocks = (n_years + YEARS_PER_BLOCK - 1) // YEARS_PER_BLOCK
-    blocks = groups.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    blocks = blocks.repartition(max(1, min(n_blocks * 4, 2000)), *keys, "block")
+    blocks = g.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
+    blocks = blocks.repartition(max(1, min(n_blocks * 4, 2000)), "gid", "block")
     first = F.col("block") * YEARS_PER_BLOCK + 1
     last = F.least((F.col("block") + 1) * YEARS_PER_BLOCK, F.lit(n_years))
     years = blocks.select("*", F.explode(F.sequence(first, last)).alias("sample_year")).drop("block")
 
-    parts = [*hash_keys, "sample_year"]
-    u_count = uniform_hash(*_hash_parts(seed_col, parts), F.lit("count"))
-    years = years.withColumn("u", u_count).withColumn("bucket", F.floor(F.col("u") * BUCKETS).cast("int"))
-    table = F.broadcast(poisson_table(groups, keys))
-    counted = years.join(table, [*keys, "bucket"]).filter((F.col("u") > F.col("lo")) & (F.col("u") <= F.col("hi")))
-    counted = counted.drop("u", "bucket", "lo", "hi")
+    years = years.withColumn("u", uniform_hash(F.col("gh"), F.col("sample_year"), F.lit(0)))
+    years = years.withColumn("bucket", F.floor(F.col("u") * BUCKETS).cast("int"))
+    table = F.broadcast(poisson_table(g, ["gid"]))
+    counted = years.join(table, ["gid", "bucket"]).filter((F.col("u") > F.col("lo")) & (F.col("u") <= F.col("hi")))
+    counted = counted.select("gid", "gh", "sample_year", "k", "loss_days", "threshold", "shape", "scale")
 
     draws = F.when(F.col("k") > 0, F.sequence(F.lit(1), F.col("k"))).otherwise(F.array().cast("array<int>"))
     events = counted.select("*", F.explode_outer(draws).alias("draw"))
-    dparts = [*hash_keys, "sample_year", "draw"]
-    pick = F.floor(uniform_hash(*_hash_parts(seed_col, dparts), F.lit("day")) * F.col("loss_days")).cast("int")
+    pick = F.floor(uniform_hash(F.col("gh"), F.col("sample_year"), F.col("draw"), F.lit(1)) * F.col("loss_days")).cast("int")
     events = events.withColumn("j", F.when(F.col("draw").isNotNull(), pick))
     # History has at most one row per (group, day of the model years): its size
     # is bounded by the calendar and the group count, not by the data volume.
-    history = F.broadcast(indexed_history(daily, keys))
-    events = events.join(history, [*keys, "j"], "left")
+    history = F.broadcast(indexed_history(daily.join(F.broadcast(ids), keys), ["gid"]))
+    events = events.join(history, ["gid", "j"], "left")
 
-    u_tail = uniform_hash(*_hash_parts(seed_col, dparts), F.lit("tail"))
+    u_tail = uniform_hash(F.col("gh"), F.col("sample_year"), F.col("draw"), F.lit(2))
     xi, sigma = F.col("shape"), F.col("scale")
     pareto = F.when(xi == 0, -sigma * F.log1p(-u_tail)).otherwise(sigma * (F.pow(F.lit(1.0) - u_tail, -xi) - F.lit(1.0)) / xi)
     in_tail = F.col("shape").isNotNull() & (F.col("loss") > F.col("threshold"))
     value = F.when(in_tail, F.col("threshold") + pareto).otherwise(F.col("loss"))
-    out = events.groupBy(*keys, "sample_year").agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("loss"))
+    sums = events.groupBy("gid", "sample_year").agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("loss"))
+    out = sums.join(F.broadcast(ids), "gid")
     return out.select(*keys, F.col("sample_year").cast("int"), "loss")
 
 
