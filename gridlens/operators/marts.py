@@ -164,13 +164,16 @@ def region_periods(regional_intensity: DataFrame, first_key: int = 20180511) ->
 def _in_periods(df: DataFrame, periods: DataFrame) -> DataFrame:
     """Rows of ``df`` once per period whose inclusive date-key range holds them.
 
-    ``periods`` has one row per calendar year plus one; it is broadcast, so the
-    range join streams ``df`` without a shuffle.
+    A row can only fall in its own calendar year's period or in L12M, so each
+    row carries those two candidate labels and meets the broadcast period
+    table on an equi-join (hash join in generated code) before the bounds
+    check, instead of a nested-loop range join.
     """
     p = F.broadcast(periods.select("period_label", "start_key", "end_key"))
-    return df.join(p, (df["date_key"] >= p["start_key"]) & (df["date_key"] <= p["end_key"])).drop(
-        "start_key", "end_key"
-    )
+    candidates = F.array((F.floor(F.col("date_key") / 10000)).cast("int").cast("string"), F.lit("L12M"))
+    rows = df.withColumn("period_label", F.explode(candidates))
+    rows = rows.join(p, "period_label").filter((F.col("date_key") >= F.col("start_key")) & (F.col("date_key") <= F.col("end_key")))
+    return rows.drop("start_key", "end_key")
 
 
 def l12m_range(periods: DataFrame) -> DataFrame:

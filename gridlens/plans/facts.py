@@ -114,7 +114,8 @@ class Facts:
 
     @cached_property
     def periods(self) -> DataFrame:
-        return marts.region_periods(self.regional_intensity)
+        # Bounds need only the latest date key, which the entries already carry.
+        return marts.region_periods(self.regional_entries)
 
     @cached_property
     def region_summary(self) -> DataFrame:

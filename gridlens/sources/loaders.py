@@ -63,17 +63,23 @@ def regional_entries(feed_files: DataFrame, regional_feed: DataFrame, files: Dat
         F.col("intensity.index").alias("intensity_index"),
         "generationmix",
     )
-    # Local keys depend only on the period: compute them once per entry, then
-    # hash the compact entries by (region, local day). Every later aggregate
-    # (per period and region, per fuel, per day) groups on a superset of these
-    # keys, so none of them shuffles the ten-times-larger exploded rows again.
-    entries = add_local_time_keys(entries, keep_local=False)
+    # Local keys depend only on the period: compute them once per entry.
+    return add_local_time_keys(entries, keep_local=False)
+
+
+def by_region_day(entries: DataFrame) -> DataFrame:
+    """Hash the compact entries by (region, local day).
+
+    Every later aggregate (per period and region, per fuel, per day) groups on
+    a superset of these keys, so none of them shuffles the ten-times-larger
+    exploded rows again; both regional facts share this one exchange.
+    """
     return entries.repartition("region_id", "date_key")
 
 
 def regional_intensity_from_entries(entries: DataFrame, keys: tuple[str, ...] = ("window_start",)) -> DataFrame:
     """MAX forecast and, separately, MAX index string per (period, region)."""
-    return entries.groupBy(*keys, "period_start_utc", "region_id", "date_key", "half_hour").agg(
+    return by_region_day(entries).groupBy(*keys, "period_start_utc", "region_id", "date_key", "half_hour").agg(
         F.max("forecast").cast("smallint").alias("intensity"),
         F.max("intensity_index").alias("intensity_index"),
     )
@@ -90,7 +96,9 @@ def regional_mix_from_entries(entries: DataFrame, keys: tuple[str, ...] = ("wind
     Local time keys come with the entries (computed before the fuel explode
     multiplies the rows by ten) and ride along as grouping keys.
     """
-    mix = entries.select(*keys, "period_start_utc", "region_id", "date_key", "half_hour", F.explode("generationmix").alias("m"))
+    mix = by_region_day(entries).select(
+        *keys, "period_start_utc", "region_id", "date_key", "half_hour", F.explode("generationmix").alias("m")
+    )
     mix = mix.select(
         *keys,
         "period_start_utc",
