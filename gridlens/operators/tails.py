@@ -24,7 +24,7 @@ SHAPE_CAP = 0.9
 V_LOW, V_HIGH = -20.0, 14.0
 COARSE_POINTS = 241
 POINTS = 41
-REFINE = 5
+REFINE = 3
 
 
 def _thresholds(daily: DataFrame, keys: list[str], share_col: str | None, tail_share: float, min_days: int) -> DataFrame:
