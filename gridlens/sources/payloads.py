@@ -92,7 +92,7 @@ def read_json_payloads(spark: SparkSession, path: str, schema: str = REGIONAL_PA
     Each landed file is one document; ``_metadata.file_path`` names the file so
     that rows can be tied back to the manifest.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         "value", F.col("_metadata.file_path").alias("file_path")
     )
     return raw.select("file_path", F.from_json("value", schema).alias("doc"))
