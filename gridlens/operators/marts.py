@@ -180,6 +180,18 @@ def l12m_range(periods: DataFrame) -> DataFrame:
     return periods.filter(F.col("period_label") == "L12M")
 
 
+def in_trailing_year(df: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rows of ``df`` inside the L12M date-key range, as a filter on two scalar subqueries.
+
+    A plain predicate (rather than a join) lets the optimizer move it towards
+    the scan, so older years are dropped before any fuel explode or aggregate.
+    """
+    trailing = l12m_range(periods)
+    start = trailing.select(F.min("start_key")).scalar()
+    end = trailing.select(F.max("end_key")).scalar()
+    return df.filter((F.col("date_key") >= start) & (F.col("date_key") <= end))
+
+
 def region_intensity(regional_intensity: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period and region: rows, mean intensity and share of rows indexed very low or low."""
     rows = _in_periods(regional_intensity.select("region_id", "date_key", "intensity", "intensity_index"), periods)
@@ -253,7 +265,7 @@ def capacity_gw(capacity: DataFrame) -> DataFrame:
 
 def area_prices(price: DataFrame, periods: DataFrame) -> DataFrame:
     """Mean L12M price per half-hour for England, Scotland, Wales (15-17) and the whole grid (18)."""
-    rows = _in_periods(price.select("period_start_utc", "region_id", "date_key", "price_p_kwh"), l12m_range(periods))
+    rows = in_trailing_year(price.select("period_start_utc", "region_id", "date_key", "price_p_kwh"), periods)
     rows = rows.withColumn("country", region_country(F.col("region_id")))
     out = rows.groupingSets([["period_start_utc", "country"], ["period_start_utc"]], "period_start_utc", "country").agg(
         F.avg(F.col("price_p_kwh").cast("double")).alias("price"), F.grouping("country").alias("g")
@@ -277,8 +289,9 @@ def region_half_hour(
     Local regions take their own price, aggregates the area mean; there is no
     fallback between them. A half-hour with imports at 100 or more drops out.
     """
-    trailing = l12m_range(periods)
-    mix = _in_periods(regional_mix.select("period_start_utc", "region_id", "fuel_id", "date_key", "half_hour", "share_pct"), trailing)
+    mix = in_trailing_year(
+        regional_mix.select("period_start_utc", "region_id", "fuel_id", "date_key", "half_hour", "share_pct"), periods
+    )
 
     def part(ids: list[int]) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col("fuel_id").isin(*ids), F.col("share_pct"))), F.lit(0)).cast("double")
@@ -290,7 +303,7 @@ def region_half_hour(
         part(CLEAN_FUEL_IDS).alias("clean"),
         part([GAS_ID]).alias("gas"),
     ).filter(F.col("imports") < 100)
-    own = _in_periods(price.select("period_start_utc", "region_id", "date_key", "price_p_kwh"), trailing).select(
+    own = in_trailing_year(price.select("period_start_utc", "region_id", "date_key", "price_p_kwh"), periods).select(
         "period_start_utc", "region_id", F.col("price_p_kwh").cast("double").alias("price")
     )
     prices = own.unionByName(area_prices(price, periods))
