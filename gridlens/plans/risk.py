@@ -309,9 +309,9 @@ def sensitivity(spark: SparkSession, root: str, n_years: int = resampling.N_YEAR
 
 
 def seed_spread(spark: SparkSession, root: str, runs: int = 10, n_years: int = resampling.N_YEARS,
-                first_seed: int = resampling.SEED) -> DataFrame:
+                first_seed: int = resampling.SEED, model: LossModel | None = None) -> DataFrame:
     """Smallest and largest national 1-in-200 over ``runs`` consecutive seeds."""
-    m = LossModel(spark, root)
+    m = model or LossModel(spark, root)
     seeds = spark.range(first_seed, first_seed + runs).select(F.col("id").cast("int").alias("seed"))
     daily = _national(m.daily).crossJoin(F.broadcast(seeds))
     freq = _national(m.freq).crossJoin(F.broadcast(seeds))
@@ -323,10 +323,10 @@ def seed_spread(spark: SparkSession, root: str, runs: int = 10, n_years: int = r
 
 
 def history_bootstrap(spark: SparkSession, root: str, runs: int = 30, n_years: int = resampling.N_YEARS,
-                      seed: int = resampling.SEED) -> DataFrame:
+                      seed: int = resampling.SEED, model: LossModel | None = None) -> DataFrame:
     """National 1-in-200 when the history years are redrawn with replacement, refitted
     without recalibrating: the 10th, 50th and 90th percentile over ``runs`` runs."""
-    m = LossModel(spark, root)
+    m = model or LossModel(spark, root)
     run_ids = spark.range(runs).select(F.col("id").cast("int").alias("run"))
     nat = _national(m.daily).select("peril", "day", "loss")
     drawn = resampling.resampled_history(nat, run_ids, losses.PERIL_YEARS, seed)
@@ -379,8 +379,8 @@ def loss_model_build(spark: SparkSession, root: str, out: str | None = None, n_y
         "gb_worst_days": (losses.worst_days(m.calibrated), ["rank"]),
         "checks": (losses.backtest(m.calibrated, m.events), ["name"]),
         "sensitivity": (sensitivity(spark, root, n_years=n_years), ["variant"]),
-        "seed_spread": (seed_spread(spark, root, n_years=n_years), []),
-        "history_bootstrap": (history_bootstrap(spark, root, n_years=n_years), []),
+        "seed_spread": (seed_spread(spark, root, n_years=n_years, model=m), []),
+        "history_bootstrap": (history_bootstrap(spark, root, n_years=n_years, model=m), []),
         "prices": (weather_price.weather_price_summary(pw.daily, pw.anomaly, pw.storms), []),
         "price_deciles": (weather_price.wind_deciles(pw.daily, pw.anomaly), ["bin"]),
         "meta": (spark.range(1).select(F.lit(losses.STORM_YEARS[0]).alias("storm_from"), F.lit(losses.STORM_YEARS[1]).alias("storm_to"),
