@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe_codec, language_id, mixing, pseudonyms, quality_rules, secret_scan, token_counts, token_shards
+from gridlens.llm import bpe_codec, language_id, mixing, pseudonyms, quality_rules, secret_scan, token_counts, token_shards, topk_index
 from gridlens.sources.sinks import new_run_dir
 
 #: Names the key of pseudonyms in the environment of the process that plans the job.
@@ -40,6 +40,12 @@ def pseudonymise(docs: DataFrame) -> DataFrame:
     return pseudonyms.pseudonymise(docs, pseudonym_key())
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return topk_index.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
 def repetition(spark: SparkSession, root: str) -> DataFrame:
     """Repetition measures of every document and whether it stays."""
     return quality_rules.score_repetition(documents(spark, root))
