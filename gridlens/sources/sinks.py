@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +14,33 @@ WINDOW_COLUMN = "window_start"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts and job tables (``spark.checkpoint.dir``).
+    """The folder that driver and executors share for job tables and lineage cuts (``spark.checkpoint.dir``).
 
-    The session's setting is used as it is; only when it is unset (a local test
-    session) a folder under the system temp directory is chosen and set.
+    The session's setting is used as it is, whatever store it names. Only a
+    session on this machine alone may lack it and gets a temporary folder.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        configured = os.path.dirname(checkpoint) if checkpoint else None
-    if not configured:
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="gridlens-")
-        spark.sparkContext.setCheckpointDir(configured)
-    if configured.startswith("file:"):
-        configured = configured[len("file:"):]
-    return configured
+    if configured:
+        return configured.rstrip("/")
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rpartition("/")[0]
+    if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = tempfile.mkdtemp(prefix="gridlens-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:
-    """A fresh folder for one job run inside the shared folder."""
-    return os.path.join(shared_dir(spark), "gridlens", f"{label}-{uuid.uuid4().hex[:12]}")
+    """Path of a fresh folder for one job run inside the shared folder."""
+    return f"{shared_dir(spark)}/gridlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and go on from there, so that lost executors cost no recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def write_fact(df: DataFrame, path: str, partition: str = WINDOW_COLUMN) -> None:
