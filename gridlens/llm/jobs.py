@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe_codec, language_id, mixing, pseudonyms, quality_rules, secret_scan, token_counts, token_shards, topk_index
+from gridlens.llm import bpe_codec, language_id, mixing, ngram_join, pseudonyms, quality_rules, secret_scan, token_counts, token_shards, topk_index
 from gridlens.sources.sinks import new_run_dir
 
 #: Names the key of pseudonyms in the environment of the process that plans the job.
@@ -51,6 +51,11 @@ def repetition(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.score_repetition(documents(spark, root))
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Shingles and group of near copies of every document."""
+    return ngram_join.near_copies(documents(spark, root))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of 150 % of all words takes from each document, with its source's size and target."""
     members = F.array("source")

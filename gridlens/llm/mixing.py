@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.sources.sinks import cut_lineage
+
 MAX_PASSES = 2
 #: About so many documents are compared one by one to end a part exactly at its amount.
 DOCS_PER_BUCKET = 1000
@@ -162,7 +164,7 @@ def plan_mix(slim: DataFrame, quotas: Mapping[str | None, float] | None = None,
     are taken together. An empty table gives a mix of nothing. The same rows
     and seed give the same mix.
     """
-    slim = slim.checkpoint()
+    slim = cut_lineage(slim)
     sums = {
         tuple(row["members"]): (row["size"], row["rows"])
         for row in slim.groupBy("members").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
@@ -203,7 +205,7 @@ def plan_mix(slim: DataFrame, quotas: Mapping[str | None, float] | None = None,
         .applyInPandas(_fill, f"pattern string, key {slim.schema['key'].dataType.simpleString()}")
     )
     plan = plan.join(edges.select("pattern", F.col("bucket").alias("edge")), "pattern", "left")
-    return Mix(dict(sizes), targets, plan.checkpoint(), ends.checkpoint(), seed)
+    return Mix(dict(sizes), targets, cut_lineage(plan), cut_lineage(ends), seed)
 
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 7) -> DataFrame:

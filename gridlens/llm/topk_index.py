@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.sources.sinks import cut_lineage
+
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
 SEGMENT_WIDTH = 8
 BATCHES = 8
@@ -122,7 +124,7 @@ def search(
     """
     parts = F.col(f"`{vector}`")
     usable = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (
+    rows = cut_lineage(
         vectors.where(F.col(f"`{key}`").isNotNull() & parts.isNotNull() & usable)
         .select(
             F.col(f"`{key}`").cast("long").alias("id"),
@@ -131,7 +133,7 @@ def search(
         )
         .groupBy("id")
         .agg(F.min("v").alias("v"), F.max("asks").alias("asks"))
-    ).checkpoint()
+    )
     count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks = 1 + count // BLOCK_VECTORS
     index = _pack(rows, blocks)
