@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import component_roots
+from gridlens.llm.sqltools import bind
 from gridlens.llm.textblocks import LOWER, mix, span_hashes, text_blocks, text_of, window_hashes, word_bounds
 from gridlens.sources.sinks import cut_lineage
 
@@ -37,6 +38,14 @@ WIDTH = 3
 PERCENT = 90
 #: Shingles in up to so many classes are indexed alone, others in pairs.
 RARE = 8
+#: Times that each class is compared with its nearest class of another group, before all others are.
+MERGING_TURNS = 2
+#: Frequent shingles are indexed in pairs within so many classes; sets too small for that index all alone.
+TOKEN_CLASSES, SMALL = 16, 24
+#: One in so many index entries is compared before all of them.
+FIRST_SLICE = 8
+#: 64-bit words of the bitmap that tells unlike sets apart before they are compared.
+WORDS = 8
 #: A class that many others are compared with is copied once per so many comparisons.
 COMPARISONS_PER_COPY = 500
 
@@ -63,6 +72,12 @@ def set_digest(shingles: np.ndarray) -> int:
     return int(mix(total + np.array([len(shingles)], dtype=np.uint64)).view(np.int64)[0])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap in which every shingle flips one bit."""
+    flips = np.bincount((shingles % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS)
+    return np.packbits(flips & 1).view(np.uint64)
+
+
 def least_common(n: Column) -> Column:
     """Shingles that a set of ``n`` has in common with any set linked to it, at least."""
     return F.ceil(n * PERCENT / 100).cast("int")
@@ -121,13 +136,14 @@ def _full_sets(docs: DataFrame, classes: DataFrame, text: str, key: str) -> Data
                             pa.array([c for c, _ in right], pa.int64()),
                             pa.array([len(one) for _, one in right], pa.int32()),
                             _lists([one for _, one in right]),
+                            _lists([parity_bits(one) for _, one in right]),
                         ],
-                        names=["c", "n", "shingles"],
+                        names=["c", "n", "shingles", "bits"],
                     )
 
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     chosen = texts.join(classes.select("c", F.col("key").alias("chosen")), F.col("key").eqNullSafe(F.col("chosen")))
-    return chosen.select("c", "text").mapInArrow(build, "c long, n int, shingles array<long>").dropDuplicates(["c"])
+    return chosen.select("c", "text").mapInArrow(build, "c long, n int, shingles array<long>, bits array<long>").dropDuplicates(["c"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,43 +168,83 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.mapInArrow(compare, "a long, b long")
 
 
-def _index_entries(shared: Column, n: Column) -> Column:
-    """Index entries of a class from its shared shingles (``df``, ``shingle``) in rising order of frequency."""
-    prefix = F.slice(shared, F.lit(1), F.size(shared) - least_common(n) + 2)
-    rare = F.transform(F.filter(prefix, lambda s: s["df"] <= RARE), lambda s: F.xxhash64(s["shingle"]))
-    frequent = F.filter(prefix, lambda s: s["df"] > RARE)
-    pairs = F.transform(
-        frequent,
-        lambda one, i: F.transform(
-            F.slice(frequent, i + 2, F.size(frequent)), lambda other: F.xxhash64(one["shingle"], other["shingle"])
+def _entries(shared: Column, n: Column) -> Column:
+    """Index entries of a class from its shared shingles (``df``, ``shingle``) in rising order of frequency.
+
+    The prefix of two linked classes has more common shingles than there are
+    frequent classes. So they have a rare one in common, or two frequent ones
+    that fall into the same class.
+    """
+    prefix = F.slice(shared, F.lit(1), F.size(shared) - least_common(n) + TOKEN_CLASSES + 1)
+    single = lambda s: (s["df"] <= RARE) | (n <= SMALL)
+    name = lambda s: s["shingle"]
+
+    def pairs(shingles: Column) -> Column:
+        later = lambda one, i: F.filter(
+            F.slice(shingles, i + 2, F.size(shingles)), lambda other: F.pmod(one, F.lit(TOKEN_CLASSES)) == F.pmod(other, F.lit(TOKEN_CLASSES))
+        )
+        return F.flatten(
+            F.transform(shingles, lambda one, i: F.transform(later(one, i), lambda other: F.xxhash64(one, other)))
+        )
+
+    return bind(
+        prefix,
+        lambda shown: F.concat(
+            F.transform(F.filter(shown, single), name),
+            bind(F.transform(F.filter(shown, lambda s: ~single(s)), name), pairs),
         ),
     )
-    return F.array_distinct(F.concat(rare, F.flatten(pairs)))
 
 
-def _links_between(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between classes of different groups (``node``, ``root``; a class without a row is its own group)."""
-    group = F.coalesce("root", "c").alias("g")
-    rows = sets.join(groups, F.col("c") == F.col("node"), "left").select("c", "n", group, F.explode("shingles").alias("shingle"))
+def _grouped(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the group ``g`` of each class; one without a row in ``groups`` is its own."""
+    joined = classes.join(groups, F.col("c") == F.col("node"), "left")
+    return joined.withColumn("g", F.coalesce("root", "c")).drop("node", "root")
+
+
+def _nearest(shown: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """One class of another group for each class: the one it shares its rarest shingles with."""
+    same = Window.partitionBy("shingle")
+    member = F.struct(F.xxhash64("g", F.lit(turn)).alias("order"), "g", "c")
+    met = (
+        _grouped(shown, groups)
+        .select("c", "g", F.explode("shown").alias("shingle"))
+        .select("c", "g", F.count("*").over(same).alias("df"), F.min(member).over(same).alias("x"), F.max(member).over(same).alias("y"))
+        .where("x.g != y.g")
+    )
+    other = F.when(F.col("x.g") != F.col("g"), F.col("x.c")).otherwise(F.col("y.c")).alias("b")
+    votes = met.groupBy(F.col("c").alias("a"), other).agg(F.sum(1 / F.col("df")).alias("votes"))
+    return votes.groupBy("a").agg(F.max_by("b", "votes").alias("b"))
+
+
+def _index(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Index entries of the classes that can still be linked to one of another group."""
     same = Window.partitionBy("shingle")
-    shared = rows.select(
-        "*", F.count("*").over(same).alias("df"), F.min("g").over(same).alias("low"), F.max("g").over(same).alias("high")
-    ).where("low < high")
-    entries = cut_lineage(
-        shared.groupBy("c", "n", "g")
-        .agg(F.collect_list(F.struct("df", "shingle")).alias("shared"))
+    shared = (
+        _grouped(sets, groups)
+        .select("c", "n", "bits", "g", F.explode("shingles").alias("shingle"))
+        .select("*", F.min("g").over(same).alias("low"), F.max("g").over(same).alias("high"), F.count("*").over(same).alias("df"))
+        .where("low < high")
+    )
+    return (
+        shared.groupBy("c", "n", "bits")
+        .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("shared"))
         .where(F.size("shared") >= least_common(F.col("n")))
-        .select("c", "n", "g", F.explode(_index_entries(F.array_sort("shared"), F.col("n"))).alias("entry"))
+        .select("c", "n", "bits", F.explode(_entries(F.col("shared"), F.col("n"))).alias("entry"))
     )
-    one, other = entries.alias("x"), entries.alias("y")
-    pairs = one.join(
-        other,
-        (F.col("x.entry") == F.col("y.entry"))
-        & (F.col("x.c") < F.col("y.c"))
-        & (F.col("x.g") != F.col("y.g"))
-        & (100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n")),
-    ).select(F.col("x.c").alias("a"), F.col("y.c").alias("b"))
-    return _linked(cut_lineage(pairs.distinct()), sets)
+
+
+def _meeting(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of classes of different groups that share an entry and may be similar enough."""
+    rows = _grouped(entries, groups)
+    # Shingles in one set alone flip a bit each, so at least as many differ as bits do.
+    differ = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(WORDS)), F.lit(0))
+    near = differ * (100 + PERCENT) <= (F.col("x.n") + F.col("y.n")) * (100 - PERCENT)
+    pairs = rows.alias("x").join(
+        rows.alias("y"),
+        (F.col("x.entry") == F.col("y.entry")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.g") != F.col("y.g")) & near,
+    )
+    return pairs.select(F.col("x.c").alias("a"), F.col("y.c").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -204,25 +260,30 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     classes = rows.where("n > 0").groupBy("c").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("shown").alias("shown")
     )
-    # A smaller set has no linked set but its equals, which share its class.
     same = Window.partitionBy("shingle")
+    # A smaller set has no linked set but its equals, which share its class.
     shared = (
         classes.where(F.col("n") >= least_common(F.col("n") + 1))
         .select("c", "n", F.explode("shown").alias("shingle"))
-        .select("c", "n", F.count("*").over(same).alias("df"), F.min("c").over(same).alias("leader"))
+        .withColumn("df", F.count("*").over(same))
         .where("df > 1")
     )
     may_differ = F.col("n") - least_common(F.col("n"))
-    open_classes = cut_lineage(
+    shown = cut_lineage(
         shared.groupBy("c", "n")
-        .agg(F.count("*").alias("known"), F.mode(F.when(F.col("leader") != F.col("c"), F.col("leader"))).alias("leader"))
-        .where(F.col("known") >= may_differ + 2)
-        .select("c", "leader")
+        .agg(F.collect_list("shingle").alias("shown"))
+        .where(F.size("shown") >= may_differ + 2)
+        .select("c", "shown")
     )
-    sets = cut_lineage(_full_sets(docs, open_classes.join(classes.select("c", "key"), "c"), text, key))
-    led = open_classes.where("leader is not null").select(F.col("c").alias("a"), F.col("leader").alias("b"))
-    links = cut_lineage(_linked(led, sets))
-    links = links.union(_links_between(sets, component_roots(links)))
+    sets = cut_lineage(_full_sets(docs, shown.join(classes.select("c", "key"), "c"), text, key))
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    for turn in range(MERGING_TURNS):
+        links = links.union(cut_lineage(_linked(_nearest(shown, component_roots(links), turn), sets)))
+    entries = cut_lineage(_index(sets, component_roots(links)))
+    # A thin slice of the entries joins most groups, so that the whole index meets few pairs that no longer matter.
+    slice_ = entries.where(F.pmod(F.xxhash64("entry"), F.lit(FIRST_SLICE)) == 0)
+    for part in (slice_, entries):
+        links = links.union(cut_lineage(_linked(cut_lineage(_meeting(part, component_roots(links))), sets)))
     roots = component_roots(links)
 
     keys = classes.select("c", "key")
