@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,9 +25,7 @@ from pyspark.sql import DataFrame
 _WHITE = "\t-\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
-#: White space starts a word; what precedes it never merges with it.
-_WORDS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_REMEMBERED = 1_000_000
+_REMEMBERED = 1_500_000
 _REMEMBERED_CHARS = 40
 _SLICE_CHARS = 1 << 20
 
@@ -56,6 +55,19 @@ def certain_cuts(entries: list[str]) -> set[str]:
     }
 
 
+def word_pattern(cuts: set[str]) -> re.Pattern:
+    """Splits a text into words, each with the white space before it.
+
+    White space starts a word; what precedes it never merges with it. Letters
+    are parted from the punctuation after them where that is a certain cut
+    after every letter.
+    """
+    letters = string.ascii_letters
+    after = "".join(re.escape(b) for b in string.punctuation if all(a + b in cuts for a in letters))
+    parted = rf"[{_WHITE}]*[^\W\d_]+(?=[{after}])|" if after else ""
+    return re.compile(f"{parted}[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+
+
 class FragmentEncoder:
     """Encodes texts fragment by fragment; ids come as little-endian unsigned 32-bit integers."""
 
@@ -67,6 +79,7 @@ class FragmentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cuts = certain_cuts(list(self.tokenizer.get_vocab(with_added_tokens=True)))
+        self.words = word_pattern(self.cuts)
         self.known: dict[str, bytes] = {}
 
     def fragments(self, word: str) -> list[str]:
@@ -94,7 +107,7 @@ class FragmentEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
-        words = [_WORDS.findall(text) for text in texts]
+        words = [self.words.findall(text) for text in texts]
         new = set().union(*words).difference(self.known)
         ids = self._encode_new(new) if new else {}
         self.known.update(ids)

@@ -39,7 +39,7 @@ PERCENT = 90
 #: Shingles in up to so many classes are indexed alone, others in pairs.
 RARE = 8
 #: Times that each class is compared with its nearest class of another group, before all others are.
-MERGING_TURNS = 2
+MERGING_TURNS = 1
 #: Frequent shingles are indexed in pairs within so many classes; sets too small for that index all alone.
 TOKEN_CLASSES, SMALL = 16, 24
 #: One in so many index entries is compared before all of them.
@@ -143,7 +143,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, text: str, key: str) -> Data
 
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     chosen = texts.join(classes.select("c", F.col("key").alias("chosen")), F.col("key").eqNullSafe(F.col("chosen")))
-    return chosen.select("c", "text").mapInArrow(build, "c long, n int, shingles array<long>, bits array<long>").dropDuplicates(["c"])
+    return chosen.select("c", "text").mapInArrow(build, "c long, n int, shingles array<long>, bits array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,21 +222,21 @@ def _index(sets: DataFrame, groups: DataFrame) -> DataFrame:
     same = Window.partitionBy("shingle")
     shared = (
         _grouped(sets, groups)
-        .select("c", "n", "bits", "g", F.explode("shingles").alias("shingle"))
+        .select("c", "n", "g", F.explode("shingles").alias("shingle"))
         .select("*", F.min("g").over(same).alias("low"), F.max("g").over(same).alias("high"), F.count("*").over(same).alias("df"))
         .where("low < high")
     )
     return (
-        shared.groupBy("c", "n", "bits")
-        .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("shared"))
+        shared.groupBy("c", "n")
+        .agg(F.sort_array(F.collect_set(F.struct("df", "shingle"))).alias("shared"))
         .where(F.size("shared") >= least_common(F.col("n")))
-        .select("c", "n", "bits", F.explode(_entries(F.col("shared"), F.col("n"))).alias("entry"))
+        .select("c", F.explode(_entries(F.col("shared"), F.col("n"))).alias("entry"))
     )
 
 
-def _meeting(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def _meeting(entries: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of classes of different groups that share an entry and may be similar enough."""
-    rows = _grouped(entries, groups)
+    rows = entries.join(_grouped(sets.select("c", "n", "bits").distinct(), groups), "c")
     # Shingles in one set alone flip a bit each, so at least as many differ as bits do.
     differ = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(WORDS)), F.lit(0))
     near = differ * (100 + PERCENT) <= (F.col("x.n") + F.col("y.n")) * (100 - PERCENT)
@@ -280,10 +280,11 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     for turn in range(MERGING_TURNS):
         links = links.union(cut_lineage(_linked(_nearest(shown, component_roots(links), turn), sets)))
     entries = cut_lineage(_index(sets, component_roots(links)))
-    # A thin slice of the entries joins most groups, so that the whole index meets few pairs that no longer matter.
+    sets = cut_lineage(sets.join(entries.select("c").distinct(), "c", "left_semi"))
+    # A slice of the entries joins most groups, so that the whole index meets few pairs that no longer matter.
     slice_ = entries.where(F.pmod(F.xxhash64("entry"), F.lit(FIRST_SLICE)) == 0)
     for part in (slice_, entries):
-        links = links.union(cut_lineage(_linked(cut_lineage(_meeting(part, component_roots(links))), sets)))
+        links = links.union(cut_lineage(_linked(cut_lineage(_meeting(part, sets, component_roots(links))), sets)))
     roots = component_roots(links)
 
     keys = classes.select("c", "key")
