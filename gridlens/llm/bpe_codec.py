@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 _WHITE = "\t-\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
+#: Latin letters.
+_LETTERS = "A-Za-z" + "".join(f"{chr(a)}-{chr(b)}" for a, b in ((0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x24F)))
 _REMEMBERED = 1_500_000
 _REMEMBERED_CHARS = 40
 _SLICE_CHARS = 1 << 20
@@ -64,8 +66,8 @@ def word_pattern(cuts: set[str]) -> re.Pattern:
     """
     letters = string.ascii_letters
     after = "".join(re.escape(b) for b in string.punctuation if all(a + b in cuts for a in letters))
-    parted = rf"[{_WHITE}]*[^\W\d_]+(?=[{after}])|" if after else ""
-    return re.compile(f"{parted}[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+    parted = f"[{_LETTERS}]++(?=[{after}])|" if after else ""
+    return re.compile(f"[{_WHITE}]*+(?:{parted}[^{_WHITE}]+)|[{_WHITE}]+")
 
 
 class FragmentEncoder:

@@ -78,8 +78,8 @@ def measure_block(block: TextBlock) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 0x0A)
     line_starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
-    broken = data[line_ends - 1] == 0x0A if len(line_ends) else np.empty(0, dtype=bool)
+    line_ends = np.append(line_starts, len(data))[1:]
+    broken = data[line_ends - 1] == 0x0A
     word_chars = np.concatenate([[0], np.cumsum(chars)])
     line_chars = word_chars[np.searchsorted(starts, line_ends)] - word_chars[np.searchsorted(starts, line_starts)]
     filled = line_chars > 0
