@@ -87,9 +87,17 @@ WINDOW_SOURCES = ["regional", "national", "generation_mix", "generation", "price
 
 
 def read_state(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    if os.path.isdir(wh.state):
-        return spark.read.schema(STATE_SCHEMA).parquet(wh.state)
-    return spark.createDataFrame([], STATE_SCHEMA)
+    """The newest load stamp of each window."""
+    if not sinks.path_exists(spark, wh.state):
+        return spark.createDataFrame([], STATE_SCHEMA)
+    stamps = spark.read.schema(f"{STATE_SCHEMA}, written_at timestamp").parquet(wh.state)
+    newest = stamps.groupBy("source", "window_start").agg(F.max_by(F.struct("file_id", "loaded_at"), "written_at").alias("stamp"))
+    return newest.select("source", "window_start", "stamp.file_id", "stamp.loaded_at")
+
+
+def append_stamps(stamps: DataFrame, wh: Warehouse) -> None:
+    """Add load stamps; earlier ones stay, so a stop while writing forgets nothing."""
+    stamps.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(wh.state)
 
 
 def pending_windows(feed_files: DataFrame, state: DataFrame, sources: list[str]) -> DataFrame:
@@ -106,7 +114,7 @@ def replace_fact_windows(spark: SparkSession, path: str, name: str, incoming: Da
     schema = FACT_SCHEMAS[name]
     cols = [c.split(" ")[0] for c in schema.split(", ")]
     incoming = incoming.select(*cols)
-    if not os.path.isdir(path):
+    if not sinks.path_exists(spark, path):
         sinks.write_fact(incoming, path)
         return
     current = sinks.read_fact(spark, path, schema)
@@ -117,12 +125,16 @@ def replace_fact_windows(spark: SparkSession, path: str, name: str, incoming: Da
     sinks.replace_window_partitions(merged, path, windows)
 
 
-def stamp_state(spark: SparkSession, wh: Warehouse, state: DataFrame, loaded: DataFrame, at: datetime) -> None:
-    """Record the loaded copies; written only after their facts are on disk."""
-    keys = loaded.select("source", "window_start", "file_id", F.lit(at).cast("timestamp_ntz").alias("loaded_at"))
-    kept = state.join(keys.select("source", "window_start"), ["source", "window_start"], "left_anti")
-    new_state = kept.unionByName(keys).checkpoint(eager=True)
-    sinks.write_table(new_state, wh.state)
+def stamp_state(wh: Warehouse, loaded: DataFrame, at: datetime) -> None:
+    """Record the loaded copies; written only after their facts are stored."""
+    append_stamps(loaded.select("source", "window_start", "file_id", F.lit(at).cast("timestamp_ntz").alias("loaded_at")), wh)
+
+
+def replace_capacity(spark: SparkSession, tables: Tables, wh: Warehouse, now: datetime) -> None:
+    """Replace the capacity table whole and stamp its windows."""
+    pending = pending_windows(tables.feed_files, read_state(spark, wh), ["capacity"]).checkpoint(eager=True)
+    sinks.write_table(capacity_loader.load_capacity(tables.capacity_records), wh.capacity)
+    stamp_state(wh, pending, now)
 
 
 def load_pending(spark: SparkSession, tables: Tables, wh: Warehouse, sources: list[str], now: datetime = DEFAULT_NOW,
@@ -137,13 +149,13 @@ def load_pending(spark: SparkSession, tables: Tables, wh: Warehouse, sources: li
         for name, df in facts_of_source(tables, source, files).items():
             replace_fact_windows(spark, wh.fact(name), name, df, files)
     if stamp:
-        stamp_state(spark, wh, state, pending, now)
+        stamp_state(wh, pending, now)
     return pending
 
 
 def read_warehouse_fact(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     path = wh.fact(name)
-    if not os.path.isdir(path):
+    if not sinks.path_exists(spark, path):
         return spark.createDataFrame([], FACT_SCHEMAS[name]).select(*FACT_COLUMNS[name])
     return sinks.read_fact(spark, path, FACT_SCHEMAS[name]).select(*FACT_COLUMNS[name])
 
@@ -159,7 +171,7 @@ def seed_from_earliest_copies(spark: SparkSession, tables: Tables, wh: Warehouse
     stamps = earliest.join(tables.feed_files.select("file_id", "loaded_at"), "file_id").select(
         "source", "window_start", "file_id", "loaded_at"
     )
-    sinks.write_table(stamps, wh.state)
+    append_stamps(stamps, wh)
 
 
 def incremental_batch_load(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -239,7 +251,7 @@ def daily_refresh(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, w
     run = sinks.new_run_dir(spark, "refresh")
     wh = Warehouse(warehouse or os.path.join(run, "warehouse"))
     pending = load_pending(spark, tables, wh, WINDOW_SOURCES, now)
-    sinks.write_table(capacity_loader.load_capacity(tables.capacity_records), wh.capacity)
+    replace_capacity(spark, tables, wh, now)
     report = quality_report_of(spark, tables, wh, now).checkpoint(eager=True)
     gate = quality.quality_gate(report).first()
     rows = [("windows_loaded", "all", pending.count())]
@@ -258,6 +270,6 @@ def export_marts(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) ->
     run = sinks.new_run_dir(spark, "export")
     wh = Warehouse(os.path.join(run, "warehouse"))
     load_pending(spark, tables, wh, WINDOW_SOURCES, now)
-    sinks.write_table(capacity_loader.load_capacity(tables.capacity_records), wh.capacity)
+    replace_capacity(spark, tables, wh, now)
     report = quality_report_of(spark, tables, wh, now)
     return export_marts_to(spark, tables, wh, os.path.join(run, "export"), report, now)

@@ -219,6 +219,10 @@ def load_prices(feed_files: DataFrame, price_feed: DataFrame) -> DataFrame:
     payload order wins: parts by start, then position in the letter's array.
     """
     parts = rows_of_files(price_feed, chosen_files(feed_files, "price"))
+    # Tested before any rate is dropped, so that a letter without usable rates fails too.
+    unknown = F.filter(F.map_keys("regions"), lambda letter: region_of_letter(letter).isNull())
+    failure = F.raise_error(F.concat(F.lit("unknown tariff letter: "), F.array_join(unknown, ", ")))
+    parts = parts.withColumn("regions", F.when(F.size(unknown) > 0, failure).otherwise(F.col("regions")))
     letters = parts.select(
         "window_start",
         "window_end",
@@ -237,10 +241,7 @@ def load_prices(feed_files: DataFrame, price_feed: DataFrame) -> DataFrame:
         "product",
         "part_from",
         "pos",
-        F.when(region.isNull(), F.raise_error(F.concat(F.lit("unknown tariff letter: "), F.col("letter"))))
-        .otherwise(region)
-        .cast("tinyint")
-        .alias("region_id"),
+        region.cast("tinyint").alias("region_id"),
         parse_utc_minute(F.col("rate.valid_from")).alias("period_start_utc"),
         F.col("rate.p").alias("p"),
         F.col("part_to"),

@@ -8,7 +8,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WINDOW_COLUMN = "window_start"
 
@@ -43,6 +42,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``, in whatever store it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_fact(df: DataFrame, path: str, partition: str = WINDOW_COLUMN) -> None:
     """Replace the whole table at ``path``, partitioned by window."""
     df.write.mode("overwrite").partitionBy(partition).parquet(path)
@@ -83,7 +88,3 @@ def replace_window_partitions(df: DataFrame, path: str, windows: DataFrame, part
 def has_rows(df: DataFrame) -> bool:
     """True when ``df`` has at least one row (reads at most one)."""
     return bool(df.limit(1).count())
-
-
-def coalesce_key(col: str) -> F.Column:
-    return F.coalesce(F.col(col), F.lit(0))

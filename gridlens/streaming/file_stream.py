@@ -55,7 +55,7 @@ def load_batch(spark: SparkSession, tables: Tables, wh: Warehouse, batch: DataFr
             batch_tables = SimpleNamespace(feed_files=tables.feed_files, regional_feed=batch)
             for name, df in facts_of_source(batch_tables, SOURCE, winners).items():
                 replace_fact_windows(spark, wh.fact(name), name, df, winners)
-            stamp_state(spark, wh, state, winners, now)
+            stamp_state(wh, winners, now)
         return n
     finally:
         batch.unpersist()

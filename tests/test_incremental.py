@@ -64,3 +64,15 @@ def test_crash_before_stamp_repeats_harmlessly(spark, sf001):
     again = refresh.load_pending(spark, tables, wh, ["regional"])
     assert again.count() > 0
     assert _same(refresh.read_warehouse_fact(spark, wh, "regional_intensity"), warehouse.load_regional_intensity(spark, sf001))
+
+
+def test_warehouse_at_a_uri_keeps_its_rows_and_stamps(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    wh = refresh.Warehouse(f"file://{tmp_path}/warehouse")
+    refresh.seed_from_earliest_copies(spark, tables, wh, "regional")
+    refresh.load_pending(spark, tables, wh, ["regional"])
+    full = warehouse.load_regional_intensity(spark, sf0001)
+    assert _same(refresh.read_warehouse_fact(spark, wh, "regional_intensity"), full)
+    assert refresh.load_pending(spark, tables, wh, ["regional"]).count() == 0
+    refresh.replace_capacity(spark, tables, wh, datetime(2026, 1, 20))
+    assert refresh.pending_windows(tables.feed_files, refresh.read_state(spark, wh), ["capacity"]).count() == 0
