@@ -42,8 +42,8 @@ RARE = 8
 MERGING_TURNS = 1
 #: Frequent shingles are indexed in pairs within so many classes; sets too small for that index all alone.
 TOKEN_CLASSES, SMALL = 16, 24
-#: One in so many index entries is compared before all of them.
-FIRST_SLICE = 8
+#: One in so many index entries is compared first, then more, then all of them.
+SLICES = (64, 8, 1)
 #: 64-bit words of the bitmap that tells unlike sets apart before they are compared.
 WORDS = 8
 #: A class that many others are compared with is copied once per so many comparisons.
@@ -282,8 +282,8 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     entries = cut_lineage(_index(sets, component_roots(links)))
     sets = cut_lineage(sets.join(entries.select("c").distinct(), "c", "left_semi"))
     # A slice of the entries joins most groups, so that the whole index meets few pairs that no longer matter.
-    slice_ = entries.where(F.pmod(F.xxhash64("entry"), F.lit(FIRST_SLICE)) == 0)
-    for part in (slice_, entries):
+    for slice_ in SLICES:
+        part = entries.where(F.pmod(F.xxhash64("entry"), F.lit(slice_)) == 0)
         links = links.union(cut_lineage(_linked(cut_lineage(_meeting(part, sets, component_roots(links))), sets)))
     roots = component_roots(links)
 

@@ -84,7 +84,8 @@ def test_mix_meets_targets(spark):
     for source, target in mixing.weighted_targets(sizes).items():
         assert abs(taken[source] - target) <= 30
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
-    assert sorted(mixed.collect()) == sorted(mixing.mix_documents(docs.repartition(3)).collect()) if None not in sizes else True
+    again = mixing.mix_documents(docs.repartition(3))
+    assert mixed.exceptAll(again).count() == again.exceptAll(mixed).count() == 0
     assert mixing.mix_documents(docs.limit(0)).collect() == []
 
 
