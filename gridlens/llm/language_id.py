@@ -1,21 +1,23 @@
 """Language of whole texts: known words first, shorter and shorter letter groups for the rest.
 
-Per language the model holds log frequencies of its commonest words and of the
-letter groups of up to four characters inside words. A word that the model
+Per language the model holds log frequencies of its commonest words, and of the
+letter groups of up to four characters in its distinct words. A word that the model
 knows is scored by its frequencies; an unknown one by its groups of four
 letters, else of three, and so on. The language with the highest sum wins.
 
 The model is counted by Spark from a bounded sample of labelled texts and is
-itself bounded, so it travels with the tasks. Each distinct word is scored once
-per worker.
+itself bounded, so it travels with the tasks.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,7 @@ GROUP_LENGTHS = (4, 3, 2, 1)
 TEXTS_PER_LANGUAGE = 4000
 ENTRIES_PER_LENGTH = 20_000
 
-_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-_OTHER = re.compile(r"[\W\d_]+")
-_REMEMBERED = 500_000
+_WORDS = re.compile(r"[^\W\d_]+")
 _ROWS = 256
 
 
@@ -40,85 +40,94 @@ def letter_groups(word: str, length: int) -> list[str]:
     return [marked[i : i + length] for i in range(len(marked) - length + 1)]
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case."""
+    return _WORDS.findall(text.lower())
+
+
+def _counts(counters: dict[tuple[str, int], Counter]) -> Iterator[pa.RecordBatch]:
+    for (lang, length), found in counters.items():
+        n = len(found)
+        columns = [pa.array([lang] * n), pa.array([length] * n, pa.int32()), pa.array(list(found)), pa.array(found.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "length", "entry", "n"])
+
+
 def count_entries(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Occurrences of words (length 0) and letter groups per language: ``lang``, ``length``, ``entry``, ``n``."""
+    """Model entries per language: ``lang``, ``length``, ``entry``, ``n``.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
+    Words have length 0 and count as often as they occur. Letter groups count
+    once for each place in a distinct word, as they stand for words not seen.
+    """
+    schema = "lang string, length int, entry string, n long"
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: defaultdict = defaultdict(Counter)
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words.update((name, word) for word in _OTHER.sub(" ", value.lower()).split(" ") if word)
-        entries: Counter = Counter()
-        for (name, word), n in words.items():
-            entries[name, 0, word] += n
-            for length in GROUP_LENGTHS:
-                for group in letter_groups(word, length):
-                    entries[name, length, group] += n
-        if entries:
-            names, lengths, found = zip(*entries, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(lengths, pa.int32()), pa.array(found), pa.array(entries.values(), pa.int64())],
-                names=["lang", "length", "entry", "n"],
-            )
-
-    counted = docs.select(lang, text).mapInArrow(count, "lang string, length int, entry string, n long")
-    return counted.groupBy("lang", "length", "entry").agg(F.sum("n").alias("n"))
+                counters[name, 0].update(words_of(value))
+        yield from _counts(counters)
+
+    def add_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: defaultdict = defaultdict(Counter)
+        for batch in batches:
+            yield batch
+            words = defaultdict(list)
+            for name, word in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                words[name].append(word)
+            for name, length in product(words, GROUP_LENGTHS):
+                counters[name, length].update(chain.from_iterable(map(letter_groups, words[name], repeat(length))))
+        yield from _counts(counters)
+
+    total = F.sum("n").alias("n")
+    words = docs.select(lang, text).mapInArrow(count_words, schema).groupBy("lang", "length", "entry").agg(total)
+    return words.mapInArrow(add_groups, schema).groupBy("lang", "length", "entry").agg(total)
 
 
 class LanguageModel:
-    """Log frequencies per entry, one column per language in alphabetical order."""
+    """Log frequencies per entry: a row of ``scores`` with one column per language in alphabetical order."""
 
     def __init__(self, rows: list[tuple[str, int, str, int]]) -> None:
         self.languages = sorted({row[0] for row in rows})
         place = {name: i for i, name in enumerate(self.languages)}
-        totals = {}
-        for name, length, _, n in rows:
-            totals.setdefault(length, np.zeros(len(place)))[place[name]] += n
-        self.entries: dict[int, dict[str, np.ndarray]] = {length: {} for length in (0, *GROUP_LENGTHS)}
+        self.rows: dict[int, dict[str, int]] = {length: {} for length in (0, *GROUP_LENGTHS)}
+        totals = {length: np.zeros(len(place)) for length in self.rows}
+        kinds = []
         for name, length, entry, n in rows:
-            scores = self.entries[length].get(entry)
-            if scores is None:
-                scores = self.entries[length][entry] = np.log(0.5 / (totals[length] + 1))
-            scores[place[name]] = math.log(n / (totals[length][place[name]] + 1))
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log score of a word per language; zeros where no part of it is known."""
-        if (scores := self.entries[0].get(word)) is not None:
-            return scores
-        for length in GROUP_LENGTHS:
-            known = self.entries[length]
-            if found := [known[group] for group in letter_groups(word, length) if group in known]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
-
-
-class TextScorer(dict):
-    """Row number per distinct word of texts; ``table`` holds the scores of each row."""
-
-    def __init__(self, model: LanguageModel) -> None:
-        super().__init__()
-        self.model = model
-        self.table = np.zeros((1024, len(model.languages)))
+            totals[length][place[name]] += n
+            if entry not in self.rows[length]:
+                self.rows[length][entry] = len(kinds)
+                kinds.append(length)
+        unseen = {length: np.log(0.5 / (total + 1)) for length, total in totals.items()}
+        self.scores = np.array([unseen[length] for length in kinds]).reshape(len(kinds), len(place))
+        for name, length, entry, n in rows:
+            column = place[name]
+            self.scores[self.rows[length][entry], column] = math.log(n / (totals[length][column] + 1))
 
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        parts = [self.model.word_scores(part) for part in _OTHER.sub(" ", word.lower()).split(" ") if part]
-        self.table[row] = np.sum(parts, axis=0) if parts else 0
-        self[word] = row
-        return row
+    def known_groups(self, word: str) -> list[int]:
+        """Rows of the longest letter groups of a word that the model knows any of."""
+        for length in GROUP_LENGTHS:
+            if found := [row for row in map(self.rows[length].get, letter_groups(word, length)) if row is not None]:
+                return found
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language of a text and its share of the likelihood."""
-        if not text or not self.model.languages or not any(map(str.isalpha, text)):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        if len(self) > _REMEMBERED:
-            self.clear()
-        rows = list(map(self.__getitem__, _WORDS.findall(text)))
-        scores = self.table[rows].sum(axis=0)
+        words = words_of(text)
+        rows = np.fromiter(map(self.rows[0].get, words, repeat(-1)), np.int64, len(words))
+        groups = [self.known_groups(words[place]) for place in np.flatnonzero(rows < 0).tolist()]
+        sizes = np.array([len(found) for found in groups if found], np.int64)
+        weights = np.repeat(1 / sizes, sizes)
+        scores = self.scores[rows[rows >= 0]].sum(axis=0) + weights @ self.scores[np.fromiter(chain.from_iterable(groups), np.int64)]
         best = int(np.argmax(scores))
-        return self.model.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+
+
+@lru_cache(maxsize=1)
+def unpacked(model: bytes) -> LanguageModel:
+    """The worker's copy of a pickled model, kept between tasks."""
+    return pickle.loads(model)
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
@@ -154,13 +163,14 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     row, repeated rows and NULL keys too.
     """
     kind = docs.schema[key].dataType.simpleString()
+    packed = pickle.dumps(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = TextScorer(model)
+        known = unpacked(packed)
         for batch in batches:
             for first in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(first, _ROWS)
-                found = [scorer.predict(value) for value in part.column(1).to_pylist()]
+                found = [known.predict(value) for value in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([x[0] for x in found]), pa.array([x[1] for x in found])],
                     names=[key, "lang_pred", "score"],
