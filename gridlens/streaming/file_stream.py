@@ -1,12 +1,12 @@
-"""Structured Streaming loader: newly landed payload files into the window-partitioned facts.
+"""Structured Streaming loader: newly landed payload copies into the window-partitioned facts.
 
-Each micro-batch holds whole landed copies (one Parquet file per landed
-payload). For every window touched by the batch the copy that counts is
-decided again among the loaded copy and the new arrivals (modified last,
-settled first on a tie), the winning windows' partitions are replaced and the
-load state is stamped afterwards. Progress lives in the stream checkpoint;
-a batch replayed after a stop repeats the same replacement, so no file is lost
-or counted twice.
+The stream follows the manifest: each arrival is the ``feed_files`` row of a
+copy whose payload has landed, so a copy without any rows counts too. For every
+window touched by a batch the copy that counts is decided again among the loaded
+copy and the arrivals (modified last, settled first on a tie), the winning
+windows' partitions are replaced and the load state is stamped afterwards.
+Progress lives in the stream checkpoint; a batch replayed after a stop repeats
+the same replacement, so no copy is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans.refresh import Warehouse, facts_of_source, read_state, replace_fact_windows, stamp_state
-from gridlens.sources.schemas import REGIONAL_FEED
+from gridlens.sources.schemas import FEED_FILES
 from gridlens.sources.tables import Tables
 
 SOURCE = "regional"
@@ -26,16 +26,17 @@ SOURCE = "regional"
 
 def _winners(feed_files: DataFrame, arrived: DataFrame, state: DataFrame) -> DataFrame:
     """Windows whose copy that counts is one of the arrivals."""
-    copies = feed_files.filter(F.col("source") == SOURCE).select(
-        "file_id", "source", "window_start", "window_end", "modified_at", "settled"
+    columns = ["file_id", "source", "window_start", "window_end", "modified_at", "settled"]
+    new = arrived.filter(F.col("source") == SOURCE).select(*columns).withColumn("arrived", F.lit(True))
+    loaded = (
+        feed_files.filter(F.col("source") == SOURCE)
+        .select(*columns)
+        .join(state.select("file_id"), "file_id", "left_semi")
+        .join(new.select("window_start").distinct(), "window_start", "left_semi")
+        .withColumn("arrived", F.lit(False))
     )
-    new = copies.join(arrived, "file_id", "left_semi").withColumn("arrived", F.lit(True))
-    loaded = copies.join(state.select("file_id"), "file_id", "left_semi").join(
-        new.select("window_start").distinct(), "window_start", "left_semi"
-    ).withColumn("arrived", F.lit(False))
-    both = new.unionByName(loaded)
     order = F.struct(F.col("modified_at"), F.col("settled").cast("int"), (-F.col("file_id")).alias("f"))
-    best = both.groupBy("source", "window_start").agg(
+    best = new.unionByName(loaded).groupBy("source", "window_start").agg(
         F.max_by(F.struct("file_id", "window_end", "arrived"), order).alias("w")
     )
     return best.filter(F.col("w.arrived")).select(
@@ -43,38 +44,36 @@ def _winners(feed_files: DataFrame, arrived: DataFrame, state: DataFrame) -> Dat
     )
 
 
-def load_batch(spark: SparkSession, tables: Tables, wh: Warehouse, batch: DataFrame, now: datetime) -> int:
-    """Apply one micro-batch of landed regional payload rows; returns the windows replaced."""
-    batch = batch.persist()
-    try:
-        arrived = batch.select("file_id").distinct()
-        state = read_state(spark, wh).checkpoint(eager=True)
-        winners = _winners(tables.feed_files, arrived, state).checkpoint(eager=True)
-        n = winners.count()
-        if n:
-            batch_tables = SimpleNamespace(feed_files=tables.feed_files, regional_feed=batch)
-            for name, df in facts_of_source(batch_tables, SOURCE, winners).items():
-                replace_fact_windows(spark, wh.fact(name), name, df, winners)
-            stamp_state(wh, winners, now)
-        return n
-    finally:
-        batch.unpersist()
+def load_batch(spark: SparkSession, tables: Tables, wh: Warehouse, arrived: DataFrame, now: datetime) -> int:
+    """Load the regional copies among the arrived manifest rows; returns the windows replaced."""
+    state = read_state(spark, wh).checkpoint(eager=True)
+    winners = _winners(tables.feed_files, arrived, state).checkpoint(eager=True)
+    n, first, last = winners.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    if n:
+        # The bounds reach the scan, so payload files of other copies are skipped.
+        payload = tables.regional_feed.filter(F.col("file_id").between(first, last))
+        batch_tables = SimpleNamespace(feed_files=tables.feed_files, regional_feed=payload)
+        for name, df in facts_of_source(batch_tables, SOURCE, winners).items():
+            replace_fact_windows(spark, wh.fact(name), name, df, winners)
+        stamp_state(wh, winners, now)
+    return n
 
 
-def stream_regional_files(spark: SparkSession, landing: str, root: str, wh: Warehouse, checkpoint: str,
+def stream_regional_files(spark: SparkSession, arrivals: str, root: str, wh: Warehouse, checkpoint: str,
                           now: datetime, max_files_per_trigger: int | None = None) -> None:
-    """Run the file stream over ``landing`` until every landed file is processed, then stop.
+    """Run the stream over the manifest rows in ``arrivals`` until every one is processed, then stop.
 
-    ``root`` holds the manifest table (feed_files). Rerunning with the same
-    ``checkpoint`` resumes after the last committed batch.
+    ``root`` holds the manifest and payload tables; a copy's payload lands
+    before its row in ``arrivals``. Rerunning with the same ``checkpoint``
+    resumes after the last committed batch.
     """
     tables = Tables(spark, root)
-    reader = spark.readStream.schema(REGIONAL_FEED).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(FEED_FILES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _id: load_batch(spark, tables, wh, df, now))
+        reader.parquet(arrivals)
+        .writeStream.foreachBatch(lambda df, _id: load_batch(spark, tables, wh, df, now))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from gridlens.operators import manifest
 from gridlens.plans import refresh, warehouse
 from gridlens.sources import sinks
-from gridlens.sources.tables import Tables
+from gridlens.sources.schemas import FEED_FILES, REGIONAL_FEED
+from gridlens.sources.tables import Tables, table_path
+from gridlens.streaming.file_stream import stream_regional_files
 
 
 def _same(a, b) -> bool:
@@ -76,3 +78,26 @@ def test_warehouse_at_a_uri_keeps_its_rows_and_stamps(spark, sf0001, tmp_path):
     assert refresh.load_pending(spark, tables, wh, ["regional"]).count() == 0
     refresh.replace_capacity(spark, tables, wh, datetime(2026, 1, 20))
     assert refresh.pending_windows(tables.feed_files, refresh.read_state(spark, wh), ["capacity"]).count() == 0
+
+
+def test_stream_takes_later_copies_without_rows_and_leaves_older_ones(spark, tmp_path):
+    def copy(file_id, day, modified):
+        at = datetime(2026, 1, modified)
+        return (file_id, "regional", date(2026, 1, day), date(2026, 1, day + 1), f"{file_id}.json", True, 1, at, at, None)
+
+    def payload(file_id, day, forecast):
+        return (file_id, f"2026-01-{day:02d}T12:00Z", 1, (forecast, "low"), [("wind", 100.0)])
+
+    root, arrivals = str(tmp_path / "tables"), str(tmp_path / "arrivals")
+    # Copy 2 replaces copy 1 by nothing; copy 4 arrives after copy 3 but is older.
+    copies = [copy(1, 5, 10), copy(3, 6, 12), copy(2, 5, 11), copy(4, 6, 9)]
+    spark.createDataFrame(copies, FEED_FILES).write.parquet(table_path(root, "feed_files"))
+    rows = [payload(1, 5, 100), payload(3, 6, 300), payload(4, 6, 400)]
+    spark.createDataFrame(rows, REGIONAL_FEED).write.parquet(table_path(root, "regional_feed"))
+    wh = refresh.Warehouse(str(tmp_path / "warehouse"))
+    found = []
+    for arrived in (copies[:2], copies[2:]):
+        spark.createDataFrame(arrived, FEED_FILES).coalesce(1).write.mode("append").parquet(arrivals)
+        stream_regional_files(spark, arrivals, root, wh, str(tmp_path / "checkpoint"), datetime(2026, 1, 20))
+        found.append(sorted(r.intensity for r in refresh.read_warehouse_fact(spark, wh, "regional_intensity").collect()))
+    assert found == [[100, 300], [300]]
