@@ -31,10 +31,6 @@ BUCKETS = 1024
 YEARS_PER_BLOCK = 2000
 
 
-def _hash_parts(seed: F.Column, parts: list[str]) -> list[F.Column]:
-    return [seed, *[F.col(p) for p in parts]]
-
-
 def poisson_table(groups: DataFrame, keys: list[str], rate: str = "days_per_year", buckets: int = BUCKETS) -> DataFrame:
     """Inverse-CDF rows (keys, bucket, k, lo, hi): a uniform u in (lo, hi] means count k."""
     lam = F.col(rate)

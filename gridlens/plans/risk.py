@@ -175,9 +175,6 @@ def read_risk_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FLOOD_WARNINGS).parquet(path)
 
 
-__all__ = ["F"]
-
-
 # --------------------------------------------------------------------------- price and wind
 
 
