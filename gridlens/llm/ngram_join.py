@@ -40,7 +40,7 @@ PERCENT = 90
 RARE = 8
 #: Times that each class is compared with its nearest class of another group, before all others are.
 MERGING_TURNS = 1
-#: Frequent shingles are indexed in pairs within so many classes; sets too small for that index all alone.
+#: Frequent shingles are indexed in pairs within so many classes; small sets index all alone.
 TOKEN_CLASSES, SMALL = 16, 24
 #: One in so many index entries is compared first, then more, then all of them.
 SLICES = (64, 8, 1)
@@ -173,10 +173,12 @@ def _entries(shared: Column, n: Column) -> Column:
 
     The prefix of two linked classes has more common shingles than there are
     frequent classes. So they have a rare one in common, or two frequent ones
-    that fall into the same class.
+    that fall into the same class. Small sets that can be linked to a larger one
+    index their frequent shingles both ways.
     """
     prefix = F.slice(shared, F.lit(1), F.size(shared) - least_common(n) + TOKEN_CLASSES + 1)
     single = lambda s: (s["df"] <= RARE) | (n <= SMALL)
+    paired = lambda s: (s["df"] > RARE) & (n >= least_common(F.lit(SMALL + 1)))
     name = lambda s: s["shingle"]
 
     def pairs(shingles: Column) -> Column:
@@ -191,7 +193,7 @@ def _entries(shared: Column, n: Column) -> Column:
         prefix,
         lambda shown: F.concat(
             F.transform(F.filter(shown, single), name),
-            bind(F.transform(F.filter(shown, lambda s: ~single(s)), name), pairs),
+            bind(F.transform(F.filter(shown, paired), name), pairs),
         ),
     )
 

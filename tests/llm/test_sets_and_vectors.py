@@ -46,6 +46,16 @@ def test_near_copies_equal_all_pairs(spark):
     assert kept == {key for key, _, first in got if key == first}
 
 
+def test_near_copies_of_short_texts_from_one_template(spark):
+    # 26 and 27 words: texts with different first words are linked only through those without a last word.
+    core = " ".join(f"notice{i}" for i in range(25))
+    texts = [f"first{i} {core}{last}" for i in range(13) for last in ["", *(f" last{i}x{j}" for j in range(11))]]
+    rows = list(enumerate(texts))
+    got = sorted(map(tuple, ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == groups_by_brute_force(rows)
+    assert {first for _, _, first in got} == {0}
+
+
 def test_near_copies_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, c string")
     assert ngram_join.near_copies(docs).collect() == []
