@@ -24,13 +24,13 @@ _START, _END = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}"
 ADDRESS = rf"(?<![A-Za-z0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[A-Za-z0-9])"
-DATE = _START + r"(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d(?<dot>[/.])[01]\d\k<dot>(?:19|20)\d\d)" + _END
+DATE = _START + r"(?:(?:19|20)\d\d-[01]?\d-[0-3]?\d|[0-3]?\d(?<dot>[/.-])[0-3]?\d\k<dot>(?:19|20)\d\d)" + _END
 PHONE = (
     r"(?<![A-Za-z0-9])(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})" + _END
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})" + _END
 )
 SOCIAL = _START + r"\d{3}-\d{2}-\d{4}" + _END
-ACCOUNT = _START + r"(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{1,7})" + _END
+ACCOUNT = _START + r"(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{1,7}|\d{6}\k<gap>\d{5}))" + _END
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL, ACCOUNT))
 
 
@@ -151,20 +151,30 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Permute valid dates; one that no calendar has, or outside the range, stays."""
-    iso, year_first, day_first = found.rlike("^[0-9]{4}"), "yyyyMMdd", "ddMMyyyy"
+    """Permute valid dates; one that no calendar has, or outside the range, stays.
+
+    The day comes first where that gives a date, else the month. Dates without
+    leading zeros get none.
+    """
+    short, full = found.rlike(r"\b\d\b"), F.regexp_replace(found, r"\b(\d)\b", "0$1")
+    digits = F.regexp_replace(full, r"\D", "")
+    year_first, day_first, month_first = "yyyyMMdd", "ddMMyyyy", "MMddyyyy"
     first, span = F.lit(FIRST_DAY).cast("date"), DAY_FACTORS[0] * DAY_FACTORS[1]
-    layout = F.when(iso, year_first).otherwise(day_first)
-    day = F.try_to_timestamp(F.regexp_replace(found, r"\D", ""), layout).cast("date")
+    iso, by_day = found.rlike("^[0-9]{4}"), F.try_to_timestamp(digits, F.lit(day_first)).isNotNull()
+    layout = F.when(iso, year_first).when(by_day, day_first).otherwise(month_first)
+    day = F.try_to_timestamp(digits, layout).cast("date")
 
     def move(number: Column) -> Column:
         new = permute(F.floor(number / DAY_FACTORS[1]), number % DAY_FACTORS[1], DAY_FACTORS, key, "date")
         days = bind(new, lambda m: (m["l"] * DAY_FACTORS[1] + m["r"]).cast("int"))
         written = bind(
             F.date_add(first, days),
-            lambda moved: F.when(iso, F.date_format(moved, year_first)).otherwise(F.date_format(moved, day_first)),
+            lambda moved: F.when(iso, F.date_format(moved, year_first))
+            .when(by_day, F.date_format(moved, day_first))
+            .otherwise(F.date_format(moved, month_first)),
         )
-        return F.when(number.between(0, span - 1), refill(found, written)).otherwise(found)
+        new_date = bind(refill(full, written), lambda said: F.when(short, F.regexp_replace(said, r"\b0(\d)\b", "$1")).otherwise(said))
+        return F.when(number.between(0, span - 1), new_date).otherwise(found)
 
     return bind(F.date_diff(day, first), move)
 
