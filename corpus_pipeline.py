@@ -19,8 +19,8 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return ngram_join.keep_first_copies(docs)
+    """Keep one document of each group that shares 80 % of its 5-word shingles."""
+    return ngram_join.keep_first_copies(docs, width=5, percent=80)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def repetition(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Shingles and group of near copies of every document."""
-    return ngram_join.near_copies(documents(spark, root))
+    return ngram_join.near_copies(documents(spark, root), width=3, percent=90)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

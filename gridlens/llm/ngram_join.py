@@ -1,7 +1,7 @@
-"""Near copies by Jaccard similarity of word 3-grams, found with token-combination prefixes.
+"""Near copies by Jaccard similarity of word n-grams, found with token-combination prefixes.
 
-A text is the set of its distinct 3-word shingles, as 64-bit hashes. Texts with
-equal sets form a class and are compared once. If two sets are 90 % alike, they
+A text is the set of its distinct shingles of some words, as 64-bit hashes. Texts
+with equal sets form a class and are compared once. If two sets are alike, they
 share almost all of any fixed selection of their shingles, which gives tests
 that lose no link:
 
@@ -22,6 +22,7 @@ all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +34,12 @@ from gridlens.llm.sqltools import bind
 from gridlens.llm.textblocks import LOWER, mix, span_hashes, text_blocks, text_of, window_hashes, word_bounds
 from gridlens.sources.sinks import cut_lineage
 
-WIDTH = 3
-#: Links need 100 * common >= PERCENT * united shingles.
-PERCENT = 90
 #: Shingles in up to so many classes are indexed alone, others in pairs.
 RARE = 8
 #: Times that each class is compared with its nearest class of another group, before all others are.
 MERGING_TURNS = 1
-#: Frequent shingles are indexed in pairs within so many classes; small sets index all alone.
-TOKEN_CLASSES, SMALL = 16, 24
+#: Frequent shingles are indexed in pairs within so many classes.
+TOKEN_CLASSES = 16
 #: One in so many index entries is compared first, then more, then all of them.
 SLICES = (64, 8, 1)
 #: 64-bit words of the bitmap that tells unlike sets apart before they are compared.
@@ -50,17 +48,46 @@ WORDS = 8
 COMPARISONS_PER_COPY = 500
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+@dataclass(frozen=True)
+class Likeness:
+    """When two texts are near copies: shingles of ``width`` words, and 100 * common >= ``percent`` * united shingles."""
+
+    width: int
+    percent: int
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 70 <= self.percent <= 100:
+            raise ValueError("near copies need shingles of one word or more and a similarity of 70 to 100 percent")
+
+    def least_common(self, n: Column) -> Column:
+        """Shingles that a set of ``n`` has in common with any set linked to it, at least."""
+        return F.ceil(n * self.percent / 100).cast("int")
+
+    def shown(self, n: int) -> int:
+        """Shingles that a set of ``n`` shows in step 1.
+
+        With d shingles that may differ, 2 d + 3 shown ones of each set have at
+        least d + 2 in common with those of any linked set, also a smaller one.
+        """
+        return 2 * (n * (100 - self.percent) // 100) + 3
+
+    @property
+    def small(self) -> int:
+        """Largest set that can be linked with too few common shingles for the index of pairs."""
+        return 100 * TOKEN_CLASSES // self.percent
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text of a block; a shorter text is one shingle."""
     lowered = LOWER[data]
     starts, ends = word_bounds(lowered, offsets)
     owners = text_of(offsets, starts)
     words = span_hashes(lowered, starts, ends)
-    hashes, first = window_hashes(words, owners, WIDTH)
+    hashes, first = window_hashes(words, owners, width)
     bounds = np.searchsorted(owners[first], np.arange(len(offsets)))
     sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
     held = np.searchsorted(owners, np.arange(len(offsets)))
-    for i in np.flatnonzero((np.diff(held) > 0) & (np.diff(held) < WIDTH)).tolist():
+    for i in np.flatnonzero((np.diff(held) > 0) & (np.diff(held) < width)).tolist():
         few = words[held[i] : held[i + 1]]
         sets[i] = np.sum(mix(few + np.arange(1, len(few) + 1, dtype=np.uint64)), keepdims=True)
     return sets
@@ -78,38 +105,24 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64)
 
 
-def least_common(n: Column) -> Column:
-    """Shingles that a set of ``n`` has in common with any set linked to it, at least."""
-    return F.ceil(n * PERCENT / 100).cast("int")
-
-
-def _shown(n: int) -> int:
-    """Shingles that a set of ``n`` shows in step 1.
-
-    With d shingles that may differ, 2 d + 3 shown ones of each set have at
-    least d + 2 in common with those of any linked set, also a smaller one.
-    """
-    return 2 * (n * (100 - PERCENT) // 100) + 3
-
-
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     bounds = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
-def _describe(docs: DataFrame, text: str, key: str) -> DataFrame:
+def _describe(docs: DataFrame, text: str, key: str, like: Likeness) -> DataFrame:
     """Per row: ``key``, set size ``n``, class ``c`` and the shingles shown in step 1."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                sets = shingle_sets(block.data, block.offsets)
+                sets = shingle_sets(block.data, block.offsets, like.width)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.first_row, block.size),
                         pa.array([len(one) for one in sets], pa.int32()),
                         pa.array([set_digest(one) for one in sets], pa.int64()),
-                        _lists([one[: _shown(len(one))] for one in sets]),
+                        _lists([one[: like.shown(len(one))] for one in sets]),
                     ],
                     names=["key", "n", "c", "shown"],
                 )
@@ -119,14 +132,14 @@ def _describe(docs: DataFrame, text: str, key: str) -> DataFrame:
     return rows.mapInArrow(describe, f"key {kind}, n int, c long, shown array<long>")
 
 
-def _full_sets(docs: DataFrame, classes: DataFrame, text: str, key: str) -> DataFrame:
+def _full_sets(docs: DataFrame, classes: DataFrame, text: str, key: str, like: Likeness) -> DataFrame:
     """``c``, ``n`` and all shingles of the given classes (``c``, ``key``), from one text each."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column(0).to_numpy()
             for block in text_blocks(batch.column(1)):
-                sets = shingle_sets(block.data, block.offsets)
+                sets = shingle_sets(block.data, block.offsets, like.width)
                 named = wanted[block.first_row : block.first_row + block.size].tolist()
                 # Rows that share a key can hold other texts than the one that was chosen.
                 right = [(c, one) for c, one in zip(named, sets, strict=True) if set_digest(one) == c]
@@ -146,7 +159,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, text: str, key: str) -> Data
     return chosen.select("c", "text").mapInArrow(build, "c long, n int, shingles array<long>, bits array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (``a``, ``b``) of classes whose full sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +168,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
                 one, other = left.values.to_numpy(), right.values.to_numpy()
                 both = len(one) + len(other) - len(np.unique(np.concatenate([one, other])))
-                keep.append(100 * both >= PERCENT * (len(one) + len(other) - both))
+                keep.append(100 * both >= like.percent * (len(one) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     copies = pairs.groupBy("b").agg((1 + F.floor(F.count("*") / COMPARISONS_PER_COPY)).alias("copies"))
@@ -168,7 +181,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.mapInArrow(compare, "a long, b long")
 
 
-def _entries(shared: Column, n: Column) -> Column:
+def _entries(shared: Column, n: Column, like: Likeness) -> Column:
     """Index entries of a class from its shared shingles (``df``, ``shingle``) in rising order of frequency.
 
     The prefix of two linked classes has more common shingles than there are
@@ -176,9 +189,9 @@ def _entries(shared: Column, n: Column) -> Column:
     that fall into the same class. Small sets that can be linked to a larger one
     index their frequent shingles both ways.
     """
-    prefix = F.slice(shared, F.lit(1), F.size(shared) - least_common(n) + TOKEN_CLASSES + 1)
-    single = lambda s: (s["df"] <= RARE) | (n <= SMALL)
-    paired = lambda s: (s["df"] > RARE) & (n >= least_common(F.lit(SMALL + 1)))
+    prefix = F.slice(shared, F.lit(1), F.size(shared) - like.least_common(n) + TOKEN_CLASSES + 1)
+    single = lambda s: (s["df"] <= RARE) | (n <= like.small)
+    paired = lambda s: (s["df"] > RARE) & (n >= like.least_common(F.lit(like.small + 1)))
     name = lambda s: s["shingle"]
 
     def pairs(shingles: Column) -> Column:
@@ -219,7 +232,7 @@ def _nearest(shown: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     return votes.groupBy("a").agg(F.max_by("b", "votes").alias("b"))
 
 
-def _index(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _index(sets: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
     """Index entries of the classes that can still be linked to one of another group."""
     same = Window.partitionBy("shingle")
     shared = (
@@ -231,17 +244,17 @@ def _index(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return (
         shared.groupBy("c", "n")
         .agg(F.sort_array(F.collect_set(F.struct("df", "shingle"))).alias("shared"))
-        .where(F.size("shared") >= least_common(F.col("n")))
-        .select("c", F.explode(_entries(F.col("shared"), F.col("n"))).alias("entry"))
+        .where(F.size("shared") >= like.least_common(F.col("n")))
+        .select("c", F.explode(_entries(F.col("shared"), F.col("n"), like)).alias("entry"))
     )
 
 
-def _meeting(entries: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _meeting(entries: DataFrame, sets: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
     """Pairs of classes of different groups that share an entry and may be similar enough."""
     rows = entries.join(_grouped(sets.select("c", "n", "bits").distinct(), groups), "c")
     # Shingles in one set alone flip a bit each, so at least as many differ as bits do.
     differ = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(WORDS)), F.lit(0))
-    near = differ * (100 + PERCENT) <= (F.col("x.n") + F.col("y.n")) * (100 - PERCENT)
+    near = differ * (100 + like.percent) <= (F.col("x.n") + F.col("y.n")) * (100 - like.percent)
     pairs = rows.alias("x").join(
         rows.alias("y"),
         (F.col("x.entry") == F.col("y.entry")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.g") != F.col("y.g")) & near,
@@ -249,44 +262,45 @@ def _meeting(entries: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFram
     return pairs.select(F.col("x.c").alias("a"), F.col("y.c").alias("b")).distinct()
 
 
-def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 3, percent: int = 90) -> DataFrame:
     """Groups of near copies: the key, ``n_shingles``, and ``component_id``, the smallest key reachable by links.
 
-    Two rows are linked when their shingle sets reach the similarity. Letters
-    A to Z count in lower case. Texts of fewer than three words are one
-    shingle; NULL, empty and blank texts have none and stay alone. Each row
+    Two rows are linked when their sets of ``width``-word shingles have a Jaccard
+    similarity of ``percent`` or more. Letters A to Z count in lower case. Texts
+    of fewer words are one shingle; NULL, empty and blank texts have none and stay alone. Each row
     gives one result row; repeated rows share a component, and rows without a
     key take that of their group, NULL if it has none.
     """
-    rows = cut_lineage(_describe(docs, text, key))
+    like = Likeness(width, percent)
+    rows = cut_lineage(_describe(docs, text, key, like))
     classes = rows.where("n > 0").groupBy("c").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("shown").alias("shown")
     )
     same = Window.partitionBy("shingle")
     # A smaller set has no linked set but its equals, which share its class.
     shared = (
-        classes.where(F.col("n") >= least_common(F.col("n") + 1))
+        classes.where(F.col("n") >= like.least_common(F.col("n") + 1))
         .select("c", "n", F.explode("shown").alias("shingle"))
         .withColumn("df", F.count("*").over(same))
         .where("df > 1")
     )
-    may_differ = F.col("n") - least_common(F.col("n"))
+    may_differ = F.col("n") - like.least_common(F.col("n"))
     shown = cut_lineage(
         shared.groupBy("c", "n")
         .agg(F.collect_list("shingle").alias("shown"))
         .where(F.size("shown") >= may_differ + 2)
         .select("c", "shown")
     )
-    sets = cut_lineage(_full_sets(docs, shown.join(classes.select("c", "key"), "c"), text, key))
+    sets = cut_lineage(_full_sets(docs, shown.join(classes.select("c", "key"), "c"), text, key, like))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     for turn in range(MERGING_TURNS):
-        links = links.union(cut_lineage(_linked(_nearest(shown, component_roots(links), turn), sets)))
-    entries = cut_lineage(_index(sets, component_roots(links)))
+        links = links.union(cut_lineage(_linked(_nearest(shown, component_roots(links), turn), sets, like)))
+    entries = cut_lineage(_index(sets, component_roots(links), like))
     sets = cut_lineage(sets.join(entries.select("c").distinct(), "c", "left_semi"))
     # A slice of the entries joins most groups, so that the whole index meets few pairs that no longer matter.
     for slice_ in SLICES:
         part = entries.where(F.pmod(F.xxhash64("entry"), F.lit(slice_)) == 0)
-        links = links.union(cut_lineage(_linked(cut_lineage(_meeting(part, sets, component_roots(links))), sets)))
+        links = links.union(cut_lineage(_linked(cut_lineage(_meeting(part, sets, component_roots(links), like)), sets, like)))
     roots = component_roots(links)
 
     keys = classes.select("c", "key")
@@ -305,14 +319,14 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     )
 
 
-def keep_first_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def keep_first_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 3, percent: int = 90) -> DataFrame:
     """One document of each group of near copies, the one of smallest key, with its columns unchanged.
 
     Rows that share the kept key count once. Rows without a key can't be
     referred to and stay.
     """
     name = F.col(f"`{key}`")
-    groups = near_copies(docs.where(name.isNotNull()), text, key)
+    groups = near_copies(docs.where(name.isNotNull()), text, key, width, percent)
     first = groups.where(name == F.col("component_id")).select(F.col(f"`{key}`").alias("kept")).distinct()
     kept = docs.join(first, name == F.col("kept"), "left_semi").dropDuplicates([key])
     return kept.unionByName(docs.where(name.isNull()))

@@ -11,17 +11,17 @@ from gridlens.llm import mixing, ngram_join, topk_index
 from gridlens.llm.components import component_roots
 
 
-def shingles(text):
+def shingles(text, width=3):
     words = (text or "").lower().split()
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def groups_by_brute_force(rows):
-    sets = [shingles(text) for _, text in rows]
+def groups_by_brute_force(rows, width=3, percent=90):
+    sets = [shingles(text, width) for _, text in rows]
     group = list(range(len(rows)))
     for i, one in enumerate(sets):
         for j in range(i):
-            if one and 100 * len(one & sets[j]) >= 90 * len(one | sets[j]):
+            if one and 100 * len(one & sets[j]) >= percent * len(one | sets[j]):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     return sorted((key, len(s), min(rows[j][0] for j in range(len(rows)) if group[j] == g)) for (key, _), s, g in zip(rows, sets, group, strict=True))
@@ -56,6 +56,24 @@ def test_near_copies_of_short_texts_from_one_template(spark):
     assert {first for _, _, first in got} == {0}
 
 
+def test_near_copies_by_other_width_and_threshold(spark):
+    chance = random.Random(8)
+    words = [f"word{i}" for i in range(200)]
+    scattered = [f"new{i}" if i in (30, 70, 110, 150) else word for i, word in enumerate(words)]
+    rows = [(0, " ".join(words)), (1, " ".join(scattered)), (2, "a b c d"), (3, "A b c  d"), (4, "a b c")]
+    for size in [9, 14, 20, 21, 22, 23, 24, 25, 26, 27, 60, 150]:
+        base = [f"w{chance.randrange(10**6)}" for _ in range(size)]
+        for _ in range(14):
+            copy = list(base)
+            for _ in range(chance.randrange(2 + size // 50)):
+                copy[chance.choice([0, 1, -1, -2, chance.randrange(size)])] = f"x{chance.randrange(10**6)}"
+            rows.append((len(rows), " ".join(copy[chance.randrange(3) : size - chance.randrange(3)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, ngram_join.near_copies(docs, width=5, percent=80).collect()))
+    assert got == groups_by_brute_force(rows, width=5, percent=80)
+    assert got[1] == (1, 196, 0)
+
+
 def test_near_copies_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, c string")
     assert ngram_join.near_copies(docs).collect() == []
