@@ -98,6 +98,13 @@ def osgb36_to_grid(df: DataFrame, lat: str, lon: str) -> DataFrame:
 # --------------------------------------------------------------------------- regions
 
 
+def boundary_rings(table: DataFrame) -> DataFrame:
+    """Rings (feature, name, ring, vertices) of all polygons of (feature_id, name, coordinates), holes and islands too."""
+    rings = table.select(F.col("feature_id").alias("feature"), "name", F.posexplode(F.flatten("coordinates")).alias("ring", "points"))
+    vertices = F.transform("points", lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
+    return rings.select("feature", "name", "ring", vertices.alias("vertices"))
+
+
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
     """Rings of (feature, name, ring, vertices) as edges (x1, y1, x2, y2); rings close themselves."""
     rings = boundaries.select("feature", "name", "ring", F.posexplode("vertices").alias("i", "v"))

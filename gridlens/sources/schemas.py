@@ -36,6 +36,7 @@ CAPACITY_RECORDS = "file_id bigint, dataset string, edition string, record map<s
 GUST_DAYS = "region_id int, day date, gust_ms double"
 FLOOD_WARNINGS = "issued timestamp_ntz, ea_area string, code string, name string, type string"
 FLOOD_AREAS = "code string, lat double, lon double, region_id int"
+REGION_BOUNDARIES = "feature_id bigint, name string, coordinates array<array<array<array<double>>>>"
 INSURED_PORTFOLIO = "region_id int, region string, properties bigint"
 LOSS_EVENTS = (
     "name string, start_day date, end_day date, abi double, abi_wind double, abi_note string, "
@@ -53,6 +54,7 @@ TABLES = {
     "gust_days": GUST_DAYS,
     "flood_warnings": FLOOD_WARNINGS,
     "flood_areas": FLOOD_AREAS,
+    "region_boundaries": REGION_BOUNDARIES,
     "insured_portfolio": INSURED_PORTFOLIO,
     "loss_events": LOSS_EVENTS,
 }

@@ -51,6 +51,16 @@ def test_assign_regions_inside_hole_outside_and_tie(spark):
     assert got["far"] == ("B", 80.0)
 
 
+def test_boundary_rings_keep_holes_and_islands(spark):
+    # Made-up region: a square with a hole, and an island to its right.
+    closed = lambda *box: [list(p) for p in [*square(*box), square(*box)[0]]]
+    polygons = [[closed(0, 0, 100, 100), closed(40, 40, 60, 60)], [closed(200, 0, 300, 100)]]
+    table = spark.createDataFrame([(1, "_A", polygons)], "feature_id bigint, name string, coordinates array<array<array<array<double>>>>")
+    points = spark.createDataFrame([("in", 10.0, 10.0), ("hole", 50.0, 45.0), ("island", 250.0, 50.0)], "point_id string, x double, y double")
+    found = spatial.assign_regions(points, spatial.boundary_rings(table), band=30.0).collect()
+    assert {r.point_id: r.distance for r in found} == {"in": 0.0, "hole": 5.0, "island": 0.0}
+
+
 def test_checks_fire_on_planted_faults(spark):
     national = spark.createDataFrame(
         [(datetime(2026, 1, 1, 0, 0), 1200, None), (datetime(2026, 1, 1, 1, 0), 100, 90)],
