@@ -7,22 +7,27 @@ that lose no link:
 
 1. Each class shows the shingles of lowest hash. Classes that share too few of
    these with others can't be linked and are done, which is most of a corpus.
-2. Every other class is compared with the one class that leads most of its
-   shared shingles. Large groups of near copies collapse here at a cost in
-   proportion to their size.
+2. Every other class is compared with the most central class among those that
+   it shares shingles with, the one whose own shingles are the most widespread.
+   Large groups of near copies collapse here at a cost in proportion to their
+   size, for hardly any copy is nearer to another one than to the text they
+   all come from.
 3. What may still link two groups shares nearly all of its shingles with other
    groups. Of these, ordered by rising frequency, a prefix is indexed that must
    hold two common shingles: rare shingles one by one, frequent ones only in
-   pairs. Classes that meet under an entry are compared exactly.
+   pairs. The classes under an entry are compared with its most central one,
+   turn by turn while that joins groups, and then with all others of it.
 
 Only classes from different groups meet in step 3, so no group is expanded into
-all its pairs.
+all its pairs. Before any comparison a bitmap tells most unlike sets apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +41,12 @@ from gridlens.sources.sinks import cut_lineage
 
 #: Shingles in up to so many classes are indexed alone, others in pairs.
 RARE = 8
-#: Times that each class is compared with its nearest class of another group, before all others are.
-MERGING_TURNS = 1
+#: Comparisons with central classes go on while a turn links more than one in so many of the classes compared.
+WORTHWHILE = 20
 #: Frequent shingles are indexed in pairs within so many classes.
 TOKEN_CLASSES = 16
-#: One in so many index entries is compared first, then more, then all of them.
-SLICES = (64, 8, 1)
-#: 64-bit words of the bitmap that tells unlike sets apart before they are compared.
-WORDS = 8
+#: 64-bit words of the bitmap that tells unlike sets apart before they are compared, and of the short one for index entries.
+WORDS, SHORT = 32, 8
 #: A class that many others are compared with is copied once per so many comparisons.
 COMPARISONS_PER_COPY = 500
 
@@ -217,19 +220,37 @@ def _grouped(classes: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("g", F.coalesce("root", "c")).drop("node", "root")
 
 
+def _centres(rows: DataFrame, groups: DataFrame, by: str, turn: int) -> DataFrame:
+    """The most central class ``b`` under the same ``by``, for each row (``c``, ``weight``, ``by``) of another group."""
+    same = Window.partitionBy(by)
+    member = F.struct("weight", F.xxhash64("c", F.lit(turn)).alias("tie"), "c", "g")
+    led = _grouped(rows, groups).select("c", "g", by, F.count("*").over(same).alias("df"), F.max(member).over(same).alias("centre"))
+    return led.where("centre.g != g").select("c", F.col("centre.c").alias("b"), "df")
+
+
 def _nearest(shown: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """One class of another group for each class: the one it shares its rarest shingles with."""
-    same = Window.partitionBy("shingle")
-    member = F.struct(F.xxhash64("g", F.lit(turn)).alias("order"), "g", "c")
-    met = (
-        _grouped(shown, groups)
-        .select("c", "g", F.explode("shown").alias("shingle"))
-        .select("c", "g", F.count("*").over(same).alias("df"), F.min(member).over(same).alias("x"), F.max(member).over(same).alias("y"))
-        .where("x.g != y.g")
-    )
-    other = F.when(F.col("x.g") != F.col("g"), F.col("x.c")).otherwise(F.col("y.c")).alias("b")
-    votes = met.groupBy(F.col("c").alias("a"), other).agg(F.sum(1 / F.col("df")).alias("votes"))
-    return votes.groupBy("a").agg(F.max_by("b", "votes").alias("b"))
+    """Central classes of other groups that share the most shingles with each class, and the rarest ones."""
+    met = _centres(shown.select("c", "weight", F.explode("shown").alias("shingle")), groups, "shingle", turn)
+    votes = met.groupBy(F.col("c").alias("a"), "b").agg(F.count("*").alias("common"), F.sum(1 / F.col("df")).alias("rare"))
+    best = votes.groupBy("a").agg(F.array_distinct(F.array(F.max_by("b", "common"), F.max_by("b", "rare"))).alias("b"))
+    return best.select("a", F.explode("b").alias("b"))
+
+
+def _near(one: str, other: str, words: int, like: Likeness) -> Column:
+    """Whether two sets (``n``, ``bits``) may be similar enough.
+
+    Shingles in one set alone flip a bit each, so at least as many differ as bits do.
+    """
+    differ = sum((F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(words)), F.lit(0))
+    return differ * (100 + like.percent) <= (F.col(f"{one}.n") + F.col(f"{other}.n")) * (100 - like.percent)
+
+
+def _candidates(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """The distinct pairs (``a``, ``b``) whose bitmaps don't rule out a link."""
+    marks = sets.select("c", F.struct("n", "bits").alias("mark"))
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    first, second = marks.toDF("a", "x"), marks.toDF("b", "y")
+    return ordered.join(first, "a").join(second, "b").where(_near("x", "y", WORDS, like)).select("a", "b")
 
 
 def _index(sets: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
@@ -243,23 +264,32 @@ def _index(sets: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
     )
     return (
         shared.groupBy("c", "n")
-        .agg(F.sort_array(F.collect_set(F.struct("df", "shingle"))).alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("shared"), F.sum(F.ln("df")).alias("spread"))
         .where(F.size("shared") >= like.least_common(F.col("n")))
-        .select("c", F.explode(_entries(F.col("shared"), F.col("n"), like)).alias("entry"))
+        .select("c", F.round(F.col("spread") / F.col("n"), 3).alias("weight"), F.explode(_entries(F.col("shared"), F.col("n"), like)).alias("entry"))
     )
 
 
 def _meeting(entries: DataFrame, sets: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
     """Pairs of classes of different groups that share an entry and may be similar enough."""
-    rows = entries.join(_grouped(sets.select("c", "n", "bits").distinct(), groups), "c")
-    # Shingles in one set alone flip a bit each, so at least as many differ as bits do.
-    differ = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(WORDS)), F.lit(0))
-    near = differ * (100 + like.percent) <= (F.col("x.n") + F.col("y.n")) * (100 - like.percent)
+    folded = [reduce(Column.bitwiseXOR, [F.col("bits")[i] for i in range(first, WORDS, SHORT)]) for first in range(SHORT)]
+    rows = entries.select("c", "entry").join(_grouped(sets.select("c", "n", F.array(*folded).alias("bits")), groups), "c")
     pairs = rows.alias("x").join(
         rows.alias("y"),
-        (F.col("x.entry") == F.col("y.entry")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.g") != F.col("y.g")) & near,
+        (F.col("x.entry") == F.col("y.entry")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.g") != F.col("y.g")) & _near("x", "y", SHORT, like),
     )
-    return pairs.select(F.col("x.c").alias("a"), F.col("y.c").alias("b")).distinct()
+    return _candidates(pairs.select(F.col("x.c").alias("a"), F.col("y.c").alias("b")), sets, like)
+
+
+def _link_centres(choose: Callable[[DataFrame, int], DataFrame], sets: DataFrame, links: DataFrame, like: Likeness) -> DataFrame:
+    """Add the links that ``choose(groups, turn)`` finds to ``links``, turn by turn while many are found."""
+    least = sets.count() / WORTHWHILE
+    for turn in count():
+        pairs = cut_lineage(_candidates(choose(component_roots(links), turn), sets, like))
+        found = cut_lineage(_linked(pairs, sets, like))
+        links = links.union(found)
+        if found.count() <= least:
+            return links
 
 
 def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 3, percent: int = 90) -> DataFrame:
@@ -287,21 +317,19 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width:
     may_differ = F.col("n") - like.least_common(F.col("n"))
     shown = cut_lineage(
         shared.groupBy("c", "n")
-        .agg(F.collect_list("shingle").alias("shown"))
+        .agg(F.collect_list("shingle").alias("shown"), F.sum(F.ln("df")).alias("spread"))
         .where(F.size("shown") >= may_differ + 2)
-        .select("c", "shown")
+        .select("c", "shown", F.round(F.col("spread") / F.least("n", 2 * may_differ + 3), 3).alias("weight"))
     )
     sets = cut_lineage(_full_sets(docs, shown.join(classes.select("c", "key"), "c"), text, key, like))
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    for turn in range(MERGING_TURNS):
-        links = links.union(cut_lineage(_linked(_nearest(shown, component_roots(links), turn), sets, like)))
+    links = _link_centres(lambda groups, turn: _nearest(shown, groups, turn), sets, docs.sparkSession.createDataFrame([], "a long, b long"), like)
     entries = cut_lineage(_index(sets, component_roots(links), like))
     sets = cut_lineage(sets.join(entries.select("c").distinct(), "c", "left_semi"))
-    # A slice of the entries joins most groups, so that the whole index meets few pairs that no longer matter.
-    for slice_ in SLICES:
-        part = entries.where(F.pmod(F.xxhash64("entry"), F.lit(slice_)) == 0)
-        links = links.union(cut_lineage(_linked(cut_lineage(_meeting(part, sets, component_roots(links), like)), sets, like)))
-    roots = component_roots(links)
+    links = _link_centres(
+        lambda groups, turn: _centres(entries, groups, "entry", turn).select(F.col("c").alias("a"), "b"), sets, links, like
+    )
+    rest = cut_lineage(_meeting(entries, sets, component_roots(links), like))
+    roots = component_roots(links.union(cut_lineage(_linked(rest, sets, like))))
 
     keys = classes.select("c", "key")
     members = roots.select(F.col("node").alias("c"), "root").union(roots.select("root", "root").distinct())
@@ -322,11 +350,16 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width:
 def keep_first_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 3, percent: int = 90) -> DataFrame:
     """One document of each group of near copies, the one of smallest key, with its columns unchanged.
 
-    Rows that share the kept key count once. Rows without a key can't be
-    referred to and stay.
+    Rows are told apart by key and text together, so different texts under one
+    key are judged on their own. Rows equal in both count once. Rows without a
+    key give way to those with one. NULL, empty and blank texts have no copies
+    and stay. Other columns may carry any name.
     """
+    row = "row"
+    while row in {name.lower() for name in docs.columns}:
+        row += "_"
     name = F.col(f"`{key}`")
-    groups = near_copies(docs.where(name.isNotNull()), text, key, width, percent)
-    first = groups.where(name == F.col("component_id")).select(F.col(f"`{key}`").alias("kept")).distinct()
-    kept = docs.join(first, name == F.col("kept"), "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.where(name.isNull()))
+    marked = docs.withColumn(row, F.struct(name.isNull().alias("late"), name.alias("key"), F.xxhash64(f"`{text}`").alias("text")))
+    groups = near_copies(marked, text, row, width, percent)
+    first = groups.where(F.col(row) == F.col("component_id")).select(F.col(row).alias("first")).distinct()
+    return marked.join(first, F.col(row).eqNullSafe(F.col("first")), "left_semi").dropDuplicates([row]).drop(row)

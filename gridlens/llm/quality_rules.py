@@ -25,6 +25,7 @@ MAX_REPEAT_PERCENT = 50
 PHRASE_LIMITS = {5: 0.40, 7: 0.36, 10: 0.32}
 #: Largest share of a text's word characters in lines that repeat an earlier line.
 LINE_LIMIT = 0.30
+WINDOWS_AT_ONCE = 1 << 20
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -49,12 +50,25 @@ def _own(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _covered(hashes: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
-    """Mask of the words inside windows of ``width`` words that their text holds twice or more."""
-    keys, first = window_hashes(hashes, owners, width)
+    """Mask of the words inside windows of ``width`` words that their text holds twice or more.
+
+    The windows of a very long text are compared in several turns, each with
+    the keys of one residue.
+    """
     marks = np.zeros(len(hashes), dtype=bool)
-    starts = first[_repeated(_own(keys, owners[first]))]
-    for step in range(width if len(starts) else 0):
-        marks[starts + step] = True
+    turns = 1 + len(hashes) // WINDOWS_AT_ONCE
+    for turn in range(turns):
+        keys, first = [], []
+        for begin in range(0, len(hashes), WINDOWS_AT_ONCE):
+            reach = slice(begin, begin + WINDOWS_AT_ONCE + width - 1)
+            found, place = window_hashes(hashes[reach], owners[reach], width)
+            found = _own(found, owners[place + begin])
+            mine = found % np.uint64(turns) == turn if turns > 1 else slice(None)
+            keys.append(found[mine])
+            first.append(place[mine] + begin)
+        starts = np.concatenate(first)[_repeated(np.concatenate(keys))] if keys else np.empty(0, np.int64)
+        for step in range(width if len(starts) else 0):
+            marks[starts + step] = True
     return marks
 
 
@@ -62,18 +76,26 @@ def _per_text(values: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(owners, weights=values, minlength=size).astype(np.int64)
 
 
+def _characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Code points in each span: its bytes that don't continue a character."""
+    if not len(starts):
+        return np.empty(0, dtype=np.int32)
+    leads = np.append((data & 0xC0) != 0x80, False)
+    bounds = np.column_stack([starts, ends]).ravel()
+    return np.add.reduceat(leads, bounds, dtype=np.int32)[::2]
+
+
 def measure_block(block: TextBlock) -> dict[str, np.ndarray]:
     """Measures of every text of a block."""
     data, offsets, size = block.data, block.offsets, block.size
     starts, ends = word_bounds(data, offsets)
     owners = text_of(offsets, starts)
-    leads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    chars = leads[ends] - leads[starts]
+    chars = _characters(data, starts, ends)
     hashes = span_hashes(data, starts, ends)
 
     symbol = np.zeros(256, dtype=bool)
     symbol[[ord(c) for c in SYMBOLS]] = True
-    symbols = np.concatenate([[0], np.cumsum(symbol[data])])
+    symbols = np.bincount(text_of(offsets, np.flatnonzero(symbol[data])), minlength=size)
 
     breaks = np.flatnonzero(data == 0x0A)
     line_starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
@@ -100,7 +122,7 @@ def measure_block(block: TextBlock) -> dict[str, np.ndarray]:
     return {
         "n_words": n_words,
         "word_chars": total,
-        "n_symbols": symbols[offsets[1:]] - symbols[offsets[:-1]],
+        "n_symbols": symbols,
         "n_dup_lines": _per_text(again, line_owners, size),
         "n_repeat_words": repeat_words,
         "line_share": line_share,
@@ -143,14 +165,11 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Rows are judged by ``text``; NULL, empty and short texts go. Repeated rows
     stay or go together.
     """
-    names = docs.columns
-    schema = docs.schema
+    place = docs.columns.index("text")
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = names.index("text")
         for batch in batches:
-            kept = [measure_block(block)["kept"] for block in text_blocks(batch.column(place))]
-            if kept:
-                yield batch.filter(pa.array(np.concatenate(kept)))
+            for block in text_blocks(batch.column(place)):
+                yield batch.slice(block.first_row, block.size).filter(pa.array(measure_block(block)["kept"]))
 
-    return docs.mapInArrow(passing, schema)
+    return docs.mapInArrow(passing, docs.schema)

@@ -1,4 +1,4 @@
-"""Words of Arrow text columns as numpy arrays, a few megabytes at a time.
+"""Words of Arrow text columns as numpy arrays, a few hundred kilobytes at a time.
 
 A block holds the UTF-8 bytes of some whole texts back to back, so the word
 bounds and hashes of thousands of texts come from a few array operations and
@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 256 << 10
+#: Bytes hashed at a time, and the length from which a span is hashed on its own.
+_STRETCH, _LONG_SPAN = 256 << 10, 4096
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -68,27 +70,35 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
-@lru_cache(maxsize=8)
-def _powers(length: int, base: int) -> np.ndarray:
-    out = np.full(length, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_POWERS = np.cumprod(np.append(np.uint64(1), np.full(_STRETCH - 1, _BASE)), dtype=np.uint64)
+_INVERSE_POWERS = np.cumprod(np.append(np.uint64(1), np.full(_STRETCH - 1, _BASE_INVERSE)), dtype=np.uint64)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes of each span; equal bytes give equal hashes anywhere."""
-    if not len(starts):
-        return np.empty(0, dtype=np.uint64)
-    room = max(2 * BLOCK_BYTES, 1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(room, int(_BASE))[: len(data)], out=sums[1:])
-    lengths = (ends - starts).astype(np.uint64)
-    return mix((sums[ends] - sums[starts]) * _powers(room, int(_BASE_INVERSE))[starts] + lengths)
-
-
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; words never cross from one text into the next."""
-    solid = ~IS_SPACE[data]
+    """64-bit hash of the bytes of each span; equal bytes give equal hashes anywhere.
+
+    Spans lie in rising order and don't overlap. They are worked through a
+    stretch at a time, so that the power tables have a fixed length.
+    """
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    sums = np.zeros(_STRETCH + 1, dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = int(starts[first])
+        last = max(first + 1, int(np.searchsorted(ends, begin + _STRETCH, side="right")))
+        stretch = data[begin : min(int(ends[last - 1]), begin + _STRETCH)]
+        np.cumsum(_BYTE_CODES[stretch] * _POWERS[: len(stretch)], out=sums[1 : len(stretch) + 1])
+        left, right = starts[first:last] - begin, np.minimum(ends[first:last] - begin, len(stretch))
+        hashes[first:last] = mix((sums[right] - sums[left]) * _INVERSE_POWERS[left] + (right - left).astype(np.uint64))
+        first = last
+    for i in np.flatnonzero(ends - starts > _LONG_SPAN).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]])
+    return hashes
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word; words end at ``gaps`` and never cross from one text into the next."""
+    solid = ~gaps[data]
     before, after = np.empty_like(solid), np.empty_like(solid)
     if len(data):
         before[0], before[1:] = False, solid[:-1]
@@ -96,12 +106,13 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         edges = offsets[1:-1]
         before[edges[edges < len(data)]] = False
         after[edges[edges > 0] - 1] = False
-    return np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
+    kind = np.int32 if len(data) < 1 << 31 else np.int64
+    return np.flatnonzero(solid & ~before).astype(kind), np.flatnonzero(solid & ~after).astype(kind) + 1
 
 
 def text_of(offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Index within the block of the text that holds each start byte."""
-    return np.searchsorted(offsets, starts, side="right") - 1
+    return (np.searchsorted(offsets, starts, side="right") - 1).astype(np.int32)
 
 
 def window_hashes(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -74,6 +74,37 @@ def test_near_copies_by_other_width_and_threshold(spark):
     assert got[1] == (1, 196, 0)
 
 
+def test_first_copies_are_chosen_by_row(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(3, text, "a", 1), (5, f"{text} end", "b", 2), (5, other, "c", 3), (5, other, "d", 4), (None, text, "e", 5), (7, None, "f", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, row int")
+    out = ngram_join.keep_first_copies(docs)
+    assert out.schema == docs.schema
+    assert sorted(row["text"] or "" for row in out.collect()) == ["", other, text]
+    assert ngram_join.keep_first_copies(docs.limit(0)).collect() == []
+
+
+def test_large_family_is_compared_in_proportion_to_its_size(spark, monkeypatch):
+    chance = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for key in range(5000):
+        copy = list(base)
+        for _ in range(chance.randrange(5)):
+            copy[chance.randrange(150)] = f"x{chance.randrange(10**9)}"
+        rows.append((key, " ".join(copy)))
+    compared = []
+    linked = ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    got = ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert sum(compared) < 4 * len(rows)
+    grouped = sum(row["component_id"] == min(r["component_id"] for r in got) for row in got)
+    sets = [shingles(text) for _, text in rows]
+    hub = min(range(len(rows)), key=lambda i: len(sets[i] - shingles(" ".join(base))))
+    assert grouped >= sum(100 * len(sets[hub] & one) >= 90 * len(sets[hub] | one) for one in sets)
+
+
 def test_near_copies_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, c string")
     assert ngram_join.near_copies(docs).collect() == []
