@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 _WHITE = "\t-\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
-#: Latin letters.
-_LETTERS = "A-Za-z" + "".join(f"{chr(a)}-{chr(b)}" for a, b in ((0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x24F)))
+#: Latin letters that stay letters alone in lower case; the capital I with a dot doesn't.
+_LETTERS = "".join(char for char in map(chr, range(0x41, 0x250)) if char.isalpha() and char.lower().isalpha())
+#: White space as byte-level vocabularies write it: no-break space, then blank, line feed, tab and carriage return.
+_MARKED_GAPS = re.compile("(?:\u00c2\u0142|[\u0120\u010a\u0109\u010d ])")
 _REMEMBERED = 1_500_000
 _REMEMBERED_CHARS = 40
 _SLICE_CHARS = 1 << 20
@@ -80,7 +82,10 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cuts = certain_cuts(list(self.tokenizer.get_vocab(with_added_tokens=True)))
+        entries = list(self.tokenizer.get_vocab(with_added_tokens=True))
+        if any(re.search("[^ ] ", _MARKED_GAPS.sub(" ", entry)) for entry in entries):
+            raise ValueError("this vocabulary merges words with the white space after them, so texts can't be cut there")
+        self.cuts = certain_cuts(entries)
         self.words = word_pattern(self.cuts)
         self.known: dict[str, bytes] = {}
 

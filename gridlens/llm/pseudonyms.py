@@ -2,10 +2,11 @@
 
 Phone, card, account and social security numbers, IP addresses and dates are
 run through a keyed Feistel permutation of their own value range and written
-back with the separators they had. Under one key equal values always become
+back with the separators they had. The names of e-mail addresses are permuted
+among all names of the same shape at one host. Under one key equal values always become
 the same pseudonym, so records stay linked across documents, and different
-values never collide. E-mail addresses get letters and digits derived from the
-whole address in the same places. All of it is SQL expressions; a text is
+values never collide. Numbers that fail their own validity rules (check digit,
+number ranges, calendar) are no personal data and stay. All of it is SQL expressions; a text is
 rewritten where it lies, without a shuffle.
 """
 
@@ -29,7 +30,10 @@ PHONE = (
     r"(?<![A-Za-z0-9])(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})" + _END
 )
-SOCIAL = _START + r"\d{3}-\d{2}-\d{4}" + _END
+#: Social security numbers have no area 000, 666 or 900 to 999, no group 00 and no serial number 0000.
+SOCIAL = _START + r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}" + _END
+#: Country calling codes: those of one and two digits; all others have three.
+COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ACCOUNT = _START + r"(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{1,7}|\d{6}\k<gap>\d{5}))" + _END
 PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL, ACCOUNT))
 
@@ -104,22 +108,34 @@ def luhn_digit(payload: Column) -> Column:
 
 
 def _account(found: Column, key: str) -> Column:
-    """Permute all digits but the last; the last keeps its distance from the right check digit."""
+    """Permute all digits but the check digit and write the right one after them; a number with a wrong one stays."""
 
     def change(digits: Column) -> Column:
         payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        off = F.right(digits, F.lit(1)).cast("int") - luhn_digit(payload)
-        return bind(
-            permute_digits(payload, key, "account"),
-            lambda new: F.concat(new, F.pmod(luhn_digit(new) + off, F.lit(10)).cast("string")),
-        )
+        new = bind(permute_digits(payload, key, "account"), lambda new: F.concat(new, luhn_digit(new).cast("string")))
+        valid = F.right(digits, F.lit(1)) == luhn_digit(payload).cast("string")
+        return F.when(valid, refill(found, new)).otherwise(found)
+
+    return bind(F.regexp_replace(found, r"\D", ""), change)
+
+
+def _social(found: Column, key: str) -> Column:
+    """Permute all valid numbers: 898 areas times 99 groups, and 9999 serial numbers."""
+    area, group, serial = (part.cast("long") for part in (F.substring(found, 1, 3), F.substring(found, 5, 2), F.substring(found, 8, 4)))
+    place = (area - 1 - (area > 666).cast("long")) * 99 + group - 1
+    new = permute(place, serial - 1, (898 * 99, 9999), key, "social")
 
-    return bind(F.regexp_replace(found, r"\D", ""), lambda digits: refill(found, change(digits)))
+    def write(mixed: Column) -> Column:
+        new_area = F.floor(mixed["l"] / 99) + 1
+        parts = (new_area + (new_area > 665).cast("long"), 3), (mixed["l"] % 99 + 1, 2), (mixed["r"] + 1, 4)
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), width, "0") for part, width in parts])
+
+    return bind(new, write)
 
 
 def _phone(found: Column, key: str) -> Column:
     """Permute all digits after the country code."""
-    code = F.regexp_extract(found, r"^\+(\d{1,3}(?=[ (.-])|\d)", 1)
+    code = F.regexp_extract(found, COUNTRY, 1)
     return bind(
         F.regexp_replace(found, r"\D", ""),
         lambda digits: bind(
@@ -179,22 +195,33 @@ def _date(found: Column, key: str) -> Column:
     return bind(F.date_diff(day, first), move)
 
 
-def _email(found: Column, key: str) -> Column:
-    """Letters and digits before the @ derived from the whole address; the host stays."""
+def _shift(name: Column, noise: Column) -> Column:
+    """Move every letter on within the alphabet and every digit within 0 to 9, each by its own part of ``noise``."""
+
+    def move(char: Column, place: Column) -> Column:
+        step = F.conv(F.substring(noise, place * 4 % 128 + 1, F.lit(4)), 16, 10).cast("int")
+        letter = F.char(97 + (F.ascii(char) - 97 + step) % 26)
+        return F.when(char.between("a", "z"), letter).when(char.between("0", "9"), ((char.cast("int") + step) % 10).cast("string")).otherwise(char)
 
-    def write(noise: Column) -> Column:
-        def change(char: Column, place: Column) -> Column:
-            number = F.conv(F.substring(noise, place * 3 % 120 + 1, F.lit(6)), 16, 10).cast("int")
-            return (
-                F.when(char.rlike("[A-Za-z]"), F.char(97 + number % 26))
-                .when(char.between("0", "9"), (number % 10).cast("string"))
-                .otherwise(char)
-            )
+    return F.array_join(F.transform(F.split(name, ""), move), "")
 
-        name = F.split(F.substring_index(found, "@", 1), "")
-        return F.concat(F.array_join(F.transform(name, change), ""), F.lit("@"), F.substring_index(found, "@", -1))
 
-    return bind(F.sha2(F.concat_ws("|", F.lit(key), F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)), 512)), 512), write)
+def _email(found: Column, key: str) -> Column:
+    """Permute the names of one shape at one host; upper and lower case are the same, and the host stays."""
+    name, host = F.lower(F.substring_index(found, "@", 1)), F.lower(F.substring_index(found, "@", -1))
+    half = F.floor(F.length(name) / 2).cast("int")
+    start = F.struct(F.substring(name, F.lit(1), half).alias("l"), F.substring(name, half + 1, F.length(name)).alias("r"))
+
+    def step(state: Column, turn: Column) -> Column:
+        even = turn % 2 == 0
+        noise = lambda side: F.sha2(F.concat_ws("|", F.lit(key), F.sha2(F.concat_ws("|", F.lit(key), host, turn.cast("string"), F.length(name).cast("string"), side), 512)), 512)
+        return F.struct(
+            F.when(even, _shift(state["l"], noise(state["r"]))).otherwise(state["l"]).alias("l"),
+            F.when(even, state["r"]).otherwise(_shift(state["r"], noise(state["l"]))).alias("r"),
+        )
+
+    mixed = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step)
+    return bind(mixed, lambda m: F.concat(m["l"], m["r"], F.lit("@"), F.substring_index(found, "@", -1)))
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -204,7 +231,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(found.rlike(f"^(?:{ADDRESS})$"), _address(found, key))
         .when(found.rlike(f"^(?:{DATE})$"), _date(found, key))
         .when(found.rlike(f"^(?:{ACCOUNT})$"), _account(found, key))
-        .when(found.rlike(f"^(?:{SOCIAL})$"), refill(found, permute_digits(F.regexp_replace(found, "-", ""), key, "social")))
+        .when(found.rlike(f"^(?:{SOCIAL})$"), _social(found, key))
         .otherwise(_phone(found, key))
     )
 
@@ -213,8 +240,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal numbers, dates and e-mail addresses in ``text`` by keyed pseudonyms of the same format.
 
     ``key`` is the secret that ties equal values together; keep it outside the
-    data. Numbers that pass the card check digit test still pass it afterwards,
-    and dates stay real dates. Every row comes back with its other columns
+    data. Card numbers keep a right check digit and dates stay real dates; numbers
+    that are no valid card, social security number or date stay as they are. Every row comes back with its other columns
     unchanged, whatever their names. NULL and empty texts and texts without a
     match stay as they are; repeated rows change alike.
     """
