@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import bpe_codec, language_id, mixing, ngram_join, pseudonyms, quality_rules, secret_scan, token_counts, token_shards, topk_index
+from gridlens.llm import (
+    bpe_codec,
+    collocations,
+    language_id,
+    merkle,
+    mixing,
+    ngram_join,
+    packing,
+    pseudonyms,
+    quality_rules,
+    secret_scan,
+    token_counts,
+    token_shards,
+    topk_index,
+)
 from gridlens.sources.sinks import new_run_dir
 
 #: Names the key of pseudonyms in the environment of the process that plans the job.
@@ -114,3 +129,29 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language_id.train(docs.where(~held_out))
     return language_id.predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4096 tokens."""
+    return packing.pack(documents(spark, root), tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=TOKEN_LIMIT)
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds after a change to the texts of some.
+
+    A fifth of the documents, chosen by checksum, get their text in lower case
+    after the manifest was made; their proofs must fail where that changed it.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    later = F.when(chosen, merkle.row_digest([*map(F.col, fields[:-1]), changed]))
+    proofs = merkle.manifest(documents(spark, root), fields, carry={"later": later})
+    folded = proofs.withColumn("folded_root", merkle.fold(F.coalesce("later", "leaf"), F.col("path")))
+    proof = F.sha2(merkle.path_text(F.col("path")), 256).alias("proof_sha256")
+    return folded.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words per language."""
+    return collocations.mine_phrases(documents(spark, root), min_count=10, report=2000)
