@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.columns import half_even
+from gridlens.functions.columns import half_even, key_of_date
+from gridlens.functions.lookups import GAS_ID, IMPORTS_ID
 from gridlens.operators.losses import gust_thresholds
 from gridlens.operators.scalars import attach_one_row
 
@@ -86,3 +87,30 @@ def weather_price_summary(daily: DataFrame, anomaly: DataFrame, storms: DataFram
         "storm_days",
         half_even(F.col("calm_price") - F.col("windy_price"), 1).alias("calm_minus_windy"),
     )
+
+
+def calm_spells(daily: DataFrame, generation: DataFrame, bins: int = BINS) -> DataFrame:
+    """Longest runs of consecutive days in the calmest wind bin, with their mean wind and price and gas share.
+
+    ``gas_pct`` is the share of gas in all generation but imports over the
+    spell, NULL without generation. Longer spells rank first, then earlier ones.
+    """
+    calm = daily.join(wind_bins(daily, bins).filter(F.col("bin") == 1), "day").select("day", "wind", "price")
+    # Days of one run share the date that lies their place before them; the days are bounded by the calendar.
+    whole = Window.partitionBy(F.lit(0))
+    runs = calm.withColumn("run", F.date_sub("day", F.row_number().over(whole.orderBy("day"))))
+    mw = F.col("mw").cast("decimal(18,1)")
+    supply = generation.filter(F.col("fuel_id") != IMPORTS_ID).groupBy("date_key").agg(
+        F.sum(mw).alias("mw"), F.coalesce(F.sum(F.when(F.col("fuel_id") == GAS_ID, mw)), F.lit(0)).alias("gas")
+    )
+    rows = runs.withColumn("date_key", key_of_date(F.col("day"))).join(supply, "date_key", "left")
+    spells = rows.groupBy("run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.avg("wind").alias("wind"),
+        F.avg("price").alias("price"),
+        F.try_divide(F.lit(100.0) * F.sum("gas").cast("double"), F.sum("mw").cast("double")).alias("gas_pct"),
+    )
+    rank = F.row_number().over(whole.orderBy(F.desc("days"), "first_day")).alias("spell_rank")
+    return spells.select(rank, "first_day", "last_day", "days", "wind", "price", "gas_pct")

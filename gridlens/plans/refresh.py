@@ -2,15 +2,15 @@
 
 Warehouse layout under one root folder::
 
-    <warehouse>/facts/<fact>/window_start=YYYY-MM-DD/part-*.parquet
-    <warehouse>/state            loaded copy per (source, window_start)
+    <warehouse>/facts/<fact>/slot=<window start>.<load>/part-*.parquet
+    <warehouse>/state            stamps: loaded copy and its load per (source, window_start)
     <warehouse>/capacity         replaced whole
     <export>/<mart>/part-*.json
 
 Order of work for each run: choose the copy that counts for every window,
-compare it with the loaded state, load only pending windows, replace their
-fact partitions, and only then stamp the state. A crash between the two
-leaves the windows pending, so the rerun repeats the same replacement.
+compare it with the loaded state, write the rows of pending windows beside the
+old ones, and then stamp the state, which makes them current. A crash between
+the two leaves the old rows current and the windows pending.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from datetime import datetime
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,15 @@ from gridlens.operators import manifest as manifest_ops
 from gridlens.operators import marts, quality
 from gridlens.plans.facts import FACT_COLUMNS, FACT_SCHEMAS
 from gridlens.sources import capacity as capacity_loader
-from gridlens.sources import loaders, payloads, sinks
+from gridlens.sources import loaders, payloads, sinks, windows
 from gridlens.sources.tables import Tables
 
 DEFAULT_NOW = datetime(2026, 11, 5, 6, 0)
-STATE_SCHEMA = "source string, window_start date, file_id bigint, loaded_at timestamp_ntz"
-TIME_COLUMN = {
-    "regional_intensity": "period_start_utc", "regional_mix": "period_start_utc", "national_intensity": "period_start_utc",
-    "national_mix": "period_start_utc", "generation": "period_start_utc", "price": "period_start_utc",
-    "weather": "hour_start_utc",
+STATE_SCHEMA = "source string, window_start date, file_id bigint, loaded_at timestamp_ntz, load_id string"
+#: The source that feeds each fact.
+FACT_SOURCE = {
+    "regional_intensity": "regional", "regional_mix": "regional", "national_intensity": "national",
+    "national_mix": "generation_mix", "generation": "generation", "price": "price", "weather": "weather",
 }
 
 
@@ -58,13 +59,18 @@ class Warehouse:
 
 def facts_of_source(tables: Tables, source: str, files: DataFrame) -> dict[str, DataFrame]:
     """The facts a source feeds, built from the given copies (file_id, window_start, window_end)."""
-    t = tables
-    chosen = files.select("file_id", "window_start", "window_end")
+    chosen = files.select("file_id", "window_start", "window_end").checkpoint()
+    # One copy per calendar window; the numbers let the scan skip the payload of all other copies.
+    wanted = F.col("file_id").isin([row.file_id for row in chosen.collect()])
+    t = SimpleNamespace(feed_files=tables.feed_files)
+    feed = {"national": "national_feed", "generation_mix": "national_feed"}.get(source, f"{source}_feed")
+    setattr(t, feed, getattr(tables, feed).where(wanted))
     if source == "regional":
         entries = loaders.regional_entries(t.feed_files, t.regional_feed, files=chosen)
         return {"regional_intensity": loaders.regional_intensity_from_entries(entries),
                 "regional_mix": loaders.regional_mix_from_entries(entries)}
     if source == "national":
+        _with_files(loaders.require_national_periods, t.feed_files, t.national_feed, chosen)
         return {"national_intensity": _with_files(loaders.load_national_intensity, t.feed_files, t.national_feed, chosen)}
     if source == "generation_mix":
         return {"national_mix": _with_files(loaders.load_national_mix, t.feed_files, t.national_feed, chosen)}
@@ -90,14 +96,14 @@ def read_state(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The newest load stamp of each window."""
     if not sinks.path_exists(spark, wh.state):
         return spark.createDataFrame([], STATE_SCHEMA)
-    stamps = spark.read.schema(f"{STATE_SCHEMA}, written_at timestamp").parquet(wh.state)
-    newest = stamps.groupBy("source", "window_start").agg(F.max_by(F.struct("file_id", "loaded_at"), "written_at").alias("stamp"))
-    return newest.select("source", "window_start", "stamp.file_id", "stamp.loaded_at")
+    stamps = spark.read.schema(STATE_SCHEMA).parquet(wh.state)
+    newest = stamps.groupBy("source", "window_start").agg(F.max(F.struct("load_id", "file_id", "loaded_at")).alias("stamp"))
+    return newest.select("source", "window_start", "stamp.file_id", "stamp.loaded_at", "stamp.load_id")
 
 
-def append_stamps(stamps: DataFrame, wh: Warehouse) -> None:
-    """Add load stamps; earlier ones stay, so a stop while writing forgets nothing."""
-    stamps.withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(wh.state)
+def append_stamps(stamps: DataFrame, wh: Warehouse, load_id: str) -> None:
+    """Make the windows of a load current: one file, so readers see all of them or none. Earlier stamps stay."""
+    stamps.withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("append").parquet(wh.state)
 
 
 def pending_windows(feed_files: DataFrame, state: DataFrame, sources: list[str]) -> DataFrame:
@@ -109,32 +115,28 @@ def pending_windows(feed_files: DataFrame, state: DataFrame, sources: list[str])
     return rows.filter(due).select("source", "window_start", "window_end", "file_id")
 
 
-def replace_fact_windows(spark: SparkSession, path: str, name: str, incoming: DataFrame, windows: DataFrame) -> None:
-    """Replace the rows of ``windows`` in fact ``name`` at ``path`` (whole table on first write)."""
-    schema = FACT_SCHEMAS[name]
-    cols = [c.split(" ")[0] for c in schema.split(", ")]
-    incoming = incoming.select(*cols)
-    if not sinks.path_exists(spark, path):
-        sinks.write_fact(incoming, path)
-        return
-    current = sinks.read_fact(spark, path, schema)
-    touched = current.join(windows.select("window_start").distinct(), "window_start", "left_semi")
-    merged = manifest_ops.replace_windows(touched, incoming, windows, ts=TIME_COLUMN[name])
-    # Cut lineage before the same partitions are overwritten.
-    merged = merged.checkpoint(eager=True)
-    sinks.replace_window_partitions(merged, path, windows)
+def write_facts(tables: Tables, wh: Warehouse, source: str, files: DataFrame, load_id: str) -> None:
+    """Write the facts of the given copies (``file_id``, ``window_start``, ``window_end``) as one load.
+
+    Only the payload of these copies is read: their numbers, one per window,
+    reach the scan. A national copy without any period is an error.
+    """
+    for name, df in facts_of_source(tables, source, files).items():
+        columns = [column.split(" ")[0] for column in FACT_SCHEMAS[name].split(", ")]
+        windows.append_windows(df.select(*columns), wh.fact(name), load_id)
 
 
-def stamp_state(wh: Warehouse, loaded: DataFrame, at: datetime) -> None:
+def stamp_state(wh: Warehouse, loaded: DataFrame, at: datetime, load_id: str) -> None:
     """Record the loaded copies; written only after their facts are stored."""
-    append_stamps(loaded.select("source", "window_start", "file_id", F.lit(at).cast("timestamp_ntz").alias("loaded_at")), wh)
+    stamps = loaded.select("source", "window_start", "file_id", F.lit(at).cast("timestamp_ntz").alias("loaded_at"))
+    append_stamps(stamps, wh, load_id)
 
 
 def replace_capacity(spark: SparkSession, tables: Tables, wh: Warehouse, now: datetime) -> None:
     """Replace the capacity table whole and stamp its windows."""
     pending = pending_windows(tables.feed_files, read_state(spark, wh), ["capacity"]).checkpoint(eager=True)
     sinks.write_table(capacity_loader.load_capacity(tables.capacity_records), wh.capacity)
-    stamp_state(wh, pending, now)
+    stamp_state(wh, pending, now, windows.new_load_id())
 
 
 def load_pending(spark: SparkSession, tables: Tables, wh: Warehouse, sources: list[str], now: datetime = DEFAULT_NOW,
@@ -142,14 +144,13 @@ def load_pending(spark: SparkSession, tables: Tables, wh: Warehouse, sources: li
     """Load every pending window of ``sources`` into the warehouse; returns the pending windows."""
     state = read_state(spark, wh).checkpoint(eager=True)
     pending = pending_windows(tables.feed_files, state, sources).checkpoint(eager=True)
+    load_id = windows.new_load_id()
     for source in sources:
         files = pending.filter(F.col("source") == source)
-        if not sinks.has_rows(files):
-            continue
-        for name, df in facts_of_source(tables, source, files).items():
-            replace_fact_windows(spark, wh.fact(name), name, df, files)
+        if sinks.has_rows(files):
+            write_facts(tables, wh, source, files, load_id)
     if stamp:
-        stamp_state(wh, pending, now)
+        stamp_state(wh, pending, now, load_id)
     return pending
 
 
@@ -157,7 +158,8 @@ def read_warehouse_fact(spark: SparkSession, wh: Warehouse, name: str) -> DataFr
     path = wh.fact(name)
     if not sinks.path_exists(spark, path):
         return spark.createDataFrame([], FACT_SCHEMAS[name]).select(*FACT_COLUMNS[name])
-    return sinks.read_fact(spark, path, FACT_SCHEMAS[name]).select(*FACT_COLUMNS[name])
+    current = read_state(spark, wh).where(F.col("source") == FACT_SOURCE[name])
+    return windows.read_windows(spark, path, FACT_SCHEMAS[name], current).select(*FACT_COLUMNS[name])
 
 
 # --------------------------------------------------------------------------- jobs
@@ -166,12 +168,12 @@ def read_warehouse_fact(spark: SparkSession, wh: Warehouse, name: str) -> DataFr
 def seed_from_earliest_copies(spark: SparkSession, tables: Tables, wh: Warehouse, source: str) -> None:
     """Start state for a replay: every window loaded from its earliest copy, stamped as in the feed."""
     earliest = payloads.earliest_files(tables.feed_files).filter(F.col("source") == source)
-    for name, df in facts_of_source(tables, source, earliest).items():
-        sinks.write_fact(df.select(*[c.split(" ")[0] for c in FACT_SCHEMAS[name].split(", ")]), wh.fact(name))
+    load_id = windows.new_load_id()
+    write_facts(tables, wh, source, earliest, load_id)
     stamps = earliest.join(tables.feed_files.select("file_id", "loaded_at"), "file_id").select(
         "source", "window_start", "file_id", "loaded_at"
     )
-    append_stamps(stamps, wh)
+    append_stamps(stamps, wh, load_id)
 
 
 def incremental_batch_load(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:

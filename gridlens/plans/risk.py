@@ -229,6 +229,14 @@ def wind_deciles(spark: SparkSession, root: str) -> DataFrame:
     return weather_price.wind_deciles(pw.daily, pw.anomaly)
 
 
+def calm_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive calm days, longest first, with wind, price and the share of gas."""
+    from gridlens.operators import weather_price
+
+    pw = PriceWind(spark, root)
+    return weather_price.calm_spells(pw.daily, pw.facts.generation)
+
+
 def weather_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of price against wind."""
     from gridlens.operators import weather_price

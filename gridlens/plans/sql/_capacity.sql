@@ -1,6 +1,6 @@
 capacity_scenarios AS (
   SELECT try_cast(edition AS SMALLINT) AS edition,
-         coalesce(nullif(record['Scenario'], ''), record['Pathway']) AS scenario,
+         coalesce(nullif(record['Scenario'], ''), nullif(record['Pathway'], '')) AS scenario,
          CASE lower(trim(record['Type']))
            WHEN 'offshore wind' THEN 'Offshore wind' WHEN 'onshore wind' THEN 'Onshore wind'
            WHEN 'solar' THEN 'Solar' WHEN 'solar pv' THEN 'Solar'
@@ -10,10 +10,10 @@ capacity_scenarios AS (
   FROM capacity_records c, LATERAL (SELECT unnest(map_entries(c.record)) AS e) AS me(e)
   WHERE dataset = 'fes' AND record['Variable'] = 'Capacity (MW)'
     AND regexp_full_match(e.key, '[12][0-9]{3}')
-    AND technology IS NOT NULL AND mw IS NOT NULL
+    AND scenario IS NOT NULL AND technology IS NOT NULL AND mw IS NOT NULL
 ),
 capacity_actuals AS (
-  SELECT technology, year, 'actual' AS basis, 'FES ' || CAST(max(edition) AS VARCHAR) AS source_name,
+  SELECT technology, year, 'actual' AS basis, 'NESO FES ' || CAST(max(edition) AS VARCHAR) AS source_name,
          max(mw) AS capacity_mw FROM (
     SELECT edition, scenario, technology, year, sum(mw) AS mw
     FROM capacity_scenarios WHERE year = edition - 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.columns import parse_utc_minute
 from gridlens.functions.timekeys import add_local_time_keys
-from gridlens.operators import marts
+from gridlens.operators import flexible_load, marts
 from gridlens.plans.facts import FACT_COLUMNS, FACT_SCHEMAS, Facts
 from gridlens.sources import capacity as capacity_loader
 from gridlens.sources import loaders, payloads, sinks
@@ -63,10 +63,7 @@ def load_regional_mix(spark: SparkSession, root: str) -> DataFrame:
 def load_national_intensity(spark: SparkSession, root: str) -> DataFrame:
     """National intensity fact, written partitioned by window; a chosen copy with no period fails."""
     t = Tables(spark, root)
-    empty = loaders.empty_national_windows(t.feed_files, t.national_feed)
-    if sinks.has_rows(empty):
-        bad = [f"{r.window_start}" for r in empty.limit(20).collect()]
-        raise ValueError(f"national windows with no parsed period: {', '.join(bad)}")
+    loaders.require_national_periods(t.feed_files, t.national_feed)
     return _written_fact(spark, Facts(spark, root), "national_intensity")
 
 
@@ -203,3 +200,18 @@ def region_wind_bands(spark: SparkSession, root: str) -> DataFrame:
 def latest_clean_share(spark: SparkSession, root: str) -> DataFrame:
     """Clean share of each region's newest half-hour."""
     return marts.latest_clean_share(Facts(spark, root).regional_mix)
+
+
+# --------------------------------------------------------------------------- flexible load
+
+
+def cheapest_cleanest_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and day: the cheapest and the cleanest three hours in a row."""
+    facts = Facts(spark, root)
+    return flexible_load.best_slots(facts.price, facts.regional_intensity)
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: error of the national carbon intensity forecast."""
+    t = Tables(spark, root)
+    return flexible_load.forecast_accuracy(loaders.national_records(t.feed_files, t.national_feed))

@@ -38,17 +38,18 @@ def capacity_scenarios(capacity_records: DataFrame) -> DataFrame:
     """One row per projection record and year key: (edition, scenario, technology, year, mw).
 
     Year keys are four digits starting 1 or 2; values lose their thousands
-    commas and non-numbers are skipped. Nothing is summed here.
+    commas and non-numbers are skipped. Records that name no scenario are
+    dropped. Nothing is summed here.
     """
     fes = capacity_records.filter(
         (F.col("dataset") == "fes") & (_get("Variable") == F.lit(CAPACITY_VARIABLE))
     )
     fes = fes.select(
         F.col("edition").try_cast("smallint").alias("edition"),
-        F.coalesce(F.nullif(_get("Scenario"), F.lit("")), _get("Pathway")).alias("scenario"),
+        F.coalesce(F.nullif(_get("Scenario"), F.lit("")), F.nullif(_get("Pathway"), F.lit(""))).alias("scenario"),
         _technology(_get("Type")).alias("technology"),
         F.explode(F.col("record")).alias("key", "value"),
-    ).filter(F.col("technology").isNotNull() & F.col("key").rlike("^[12][0-9]{3}$"))
+    ).filter(F.col("scenario").isNotNull() & F.col("technology").isNotNull() & F.col("key").rlike("^[12][0-9]{3}$"))
     out = fes.select(
         "edition",
         "scenario",
@@ -74,7 +75,7 @@ def capacity_actuals(scenarios: DataFrame) -> DataFrame:
         "technology",
         F.col("year").cast("smallint").alias("year"),
         F.lit("actual").alias("basis"),
-        F.concat(F.lit("FES "), F.col("edition").cast("string")).alias("source_name"),
+        F.concat(F.lit("NESO FES "), F.col("edition").cast("string")).alias("source_name"),
         "capacity_mw",
     )
 

@@ -159,6 +159,19 @@ def empty_national_windows(feed_files: DataFrame, national_feed: DataFrame) -> D
     return chosen_files(feed_files, "national").join(parsed, "file_id", "left_anti")
 
 
+def national_records(feed_files: DataFrame, national_feed: DataFrame) -> DataFrame:
+    """Every record of the chosen national copies inside its window, repeats included: forecast, actual and local keys."""
+    rows = _national_rows(feed_files, national_feed, "national")
+    return add_local_time_keys(rows.select("period_start_utc", "intensity.forecast", "intensity.actual"), keep_local=False)
+
+
+def require_national_periods(feed_files: DataFrame, national_feed: DataFrame) -> None:
+    """Fail when a chosen national copy holds no period of its window, for then the source sent an empty answer."""
+    empty = empty_national_windows(feed_files, national_feed).limit(20).collect()
+    if empty:
+        raise ValueError(f"national windows with no parsed period: {', '.join(str(row.window_start) for row in empty)}")
+
+
 def load_national_mix(feed_files: DataFrame, national_feed: DataFrame) -> DataFrame:
     """National mix fact: MAX share per half-hour and fuel, one decimal."""
     rows = _national_rows(feed_files, national_feed, "generation_mix")

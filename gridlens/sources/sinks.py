@@ -49,8 +49,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_fact(df: DataFrame, path: str, partition: str = WINDOW_COLUMN) -> None:
-    """Replace the whole table at ``path``, partitioned by window."""
-    df.write.mode("overwrite").partitionBy(partition).parquet(path)
+    """Replace the whole table at ``path``, partitioned by window; each window goes to few files."""
+    df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -63,28 +63,6 @@ def read_fact(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def replace_window_partitions(df: DataFrame, path: str, windows: DataFrame, partition: str = WINDOW_COLUMN) -> None:
-    """Overwrite only the partitions of ``windows``; windows with no incoming rows are emptied.
-
-    Non-empty windows are written in one job with dynamic partition overwrite,
-    which leaves every other partition alone. A window whose incoming rows are
-    empty would be skipped by that mode, so each such window is overwritten
-    with an empty file of the table's schema.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-    present = df.select(partition).distinct()
-    emptied = windows.select(partition).distinct().join(present, partition, "left_anti")
-    empty_schema = df.drop(partition).limit(0)
-    for row in emptied.collect():
-        value = row[partition]
-        empty_schema.write.mode("overwrite").parquet(os.path.join(path, f"{partition}={value.isoformat()}"))
-
-
 def has_rows(df: DataFrame) -> bool:
     """True when ``df`` has at least one row (reads at most one)."""
     return bool(df.limit(1).count())

@@ -12,14 +12,14 @@ the same replacement, so no copy is lost or counted twice.
 from __future__ import annotations
 
 from datetime import datetime
-from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.plans.refresh import Warehouse, facts_of_source, read_state, replace_fact_windows, stamp_state
+from gridlens.plans.refresh import Warehouse, read_state, stamp_state, write_facts
 from gridlens.sources.schemas import FEED_FILES
 from gridlens.sources.tables import Tables
+from gridlens.sources.windows import new_load_id
 
 SOURCE = "regional"
 
@@ -48,14 +48,11 @@ def load_batch(spark: SparkSession, tables: Tables, wh: Warehouse, arrived: Data
     """Load the regional copies among the arrived manifest rows; returns the windows replaced."""
     state = read_state(spark, wh).checkpoint(eager=True)
     winners = _winners(tables.feed_files, arrived, state).checkpoint(eager=True)
-    n, first, last = winners.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    n = winners.count()
     if n:
-        # The bounds reach the scan, so payload files of other copies are skipped.
-        payload = tables.regional_feed.filter(F.col("file_id").between(first, last))
-        batch_tables = SimpleNamespace(feed_files=tables.feed_files, regional_feed=payload)
-        for name, df in facts_of_source(batch_tables, SOURCE, winners).items():
-            replace_fact_windows(spark, wh.fact(name), name, df, winners)
-        stamp_state(wh, winners, now)
+        load_id = new_load_id()
+        write_facts(tables, wh, SOURCE, winners, load_id)
+        stamp_state(wh, winners, now, load_id)
     return n
 
 

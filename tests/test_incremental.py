@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
+import pytest
 
-from gridlens.operators import manifest
 from gridlens.plans import refresh, warehouse
-from gridlens.sources import sinks
-from gridlens.sources.schemas import FEED_FILES, REGIONAL_FEED
+from gridlens.plans.facts import FACT_SCHEMAS
+from gridlens.sources import sinks, windows
+from gridlens.sources.schemas import FEED_FILES, NATIONAL_FEED, REGIONAL_FEED
 from gridlens.sources.tables import Tables, table_path
 from gridlens.streaming.file_stream import stream_regional_files
 
@@ -20,29 +18,83 @@ def _same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_replace_windows_is_idempotent(spark):
-    existing = spark.createDataFrame(
-        [(datetime(2026, 1, 1, h), 1, h) for h in range(6)], "period_start_utc timestamp_ntz, region_id int, v int"
-    )
-    incoming = spark.createDataFrame([(datetime(2026, 1, 1, 2), 1, 99)], "period_start_utc timestamp_ntz, region_id int, v int")
-    windows = spark.createDataFrame([(datetime(2026, 1, 1, 2), datetime(2026, 1, 1, 4))], "window_start timestamp, window_end timestamp")
-    windows = windows.select(F.col("window_start").cast("timestamp_ntz"), F.col("window_end").cast("timestamp_ntz"))
-    once = manifest.replace_windows(existing, incoming, windows)
-    twice = manifest.replace_windows(once, incoming, windows)
-    assert sorted(r.v for r in once.collect()) == [0, 1, 4, 5, 99]
-    assert _same(once, twice)
-
-
-def test_emptied_window_is_cleared_on_disk(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="gridlens-test-"), "fact")
-    rows = [(datetime(2026, 1, d), d, date(2026, 1, d)) for d in (1, 2)]
-    df = spark.createDataFrame(rows, "period_start_utc timestamp_ntz, v int, window_start date")
-    sinks.write_fact(df, path)
-    empty = df.limit(0)
-    windows = spark.createDataFrame([(date(2026, 1, 2),)], "window_start date")
-    sinks.replace_window_partitions(empty, path, windows)
-    back = spark.read.schema("period_start_utc timestamp_ntz, v int, window_start date").parquet(path)
-    assert [r.v for r in back.collect()] == [1]
+def _fact(spark, days, value, per_day=1):
+    rows = [(datetime(2026, 1, d, n % 24, n // 24 % 60), 1, 20260100 + d, 1, value, "low", date(2026, 1, d)) for d in days for n in range(per_day)]
+    return spark.createDataFrame(rows, FACT_SCHEMAS["regional_intensity"])
+
+
+def _current(spark, **loads):
+    return spark.createDataFrame([(date(2026, 1, int(day[1:])), load) for day, load in loads.items()], "window_start date, load_id string")
+
+
+def test_a_load_becomes_current_by_its_stamp_alone(spark, tmp_path):
+    path, schema = str(tmp_path / "fact"), FACT_SCHEMAS["regional_intensity"]
+    read = lambda **loads: sorted((r.date_key % 100, r.intensity) for r in windows.read_windows(spark, path, schema, _current(spark, **loads)).collect())
+    windows.append_windows(_fact(spark, [1, 2, 3], 10), path, "a")
+    before = {file: file.stat().st_mtime_ns for file in (tmp_path / "fact").rglob("*.parquet")}
+    # The second load has no rows for day 3, which so becomes empty.
+    windows.append_windows(_fact(spark, [2], 20), path, "b")
+    assert read(d1="a", d2="a", d3="a") == [(1, 10), (2, 10), (3, 10)]
+    assert read(d1="a", d2="b", d3="b") == [(1, 10), (2, 20)]
+    assert read() == []
+    assert all(file.stat().st_mtime_ns == at for file, at in before.items())
+    plan = windows.read_windows(spark, path, schema, _current(spark, d2="b"))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(slot" in plan or "PartitionFilters: [(slot" in plan
+
+
+def test_windows_go_to_few_files(spark, tmp_path):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = _fact(spark, range(1, 9), 10, per_day=400).repartition(16)
+        windows.append_windows(rows, str(tmp_path / "slots"), "a")
+        sinks.write_fact(rows, str(tmp_path / "whole"))
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    for table in ("slots", "whole"):
+        folders = [folder for folder in (tmp_path / table).iterdir() if folder.is_dir()]
+        assert len(folders) == 8
+        assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
+def test_only_pending_payload_is_read(spark, tmp_path):
+    root = str(tmp_path)
+    at = datetime(2026, 1, 20)
+    copies = [(i, "regional", date(2026, 1, i), date(2026, 1, i + 1), f"{i}.json", True, 1, at, at, None) for i in range(1, 13)]
+    spark.createDataFrame(copies, FEED_FILES).write.parquet(table_path(root, "feed_files"))
+    rows = [(i, f"2026-01-{i:02d}T{h:02d}:00Z", 1, (100 + i, "low"), [("wind", 100.0)]) for i in range(1, 13) for h in range(24)]
+    feed = spark.createDataFrame(rows, REGIONAL_FEED)
+    feed.repartitionByRange(12, "file_id").write.parquet(table_path(root, "regional_feed"))
+    pending = spark.createDataFrame([(5, date(2026, 1, 5), date(2026, 1, 6))], "file_id long, window_start date, window_end date")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fact = refresh.facts_of_source(Tables(spark, root), "regional", pending)["regional_intensity"]
+        execution = fact._jdf.queryExecution()
+        assert execution.executedPlan().executeCollect() is not None
+        scans = [node for node in _nodes(execution.executedPlan()) if node.nodeName().startswith("Scan parquet")]
+        assert [int(node.metrics().apply("numOutputRows").value()) for node in scans] == [24]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def _nodes(plan):
+    children = plan.children()
+    return [plan, *(node for i in range(children.size()) for node in _nodes(children.apply(i)))]
+
+
+def test_a_national_copy_without_periods_stops_the_load(spark, tmp_path):
+    root, at = str(tmp_path / "tables"), datetime(2026, 1, 20)
+    copies = [(i, "national", date(2026, 1, i), date(2026, 1, i + 1), f"{i}.json", True, 1, at, at, None) for i in (1, 2)]
+    spark.createDataFrame(copies, FEED_FILES).write.parquet(table_path(root, "feed_files"))
+    rows = [(1, "2026-01-01T00:30Z", (100, 90, "low"), None), (2, "2026-01-01T00:30Z", (100, 90, "low"), None)]
+    spark.createDataFrame(rows, NATIONAL_FEED).write.parquet(table_path(root, "national_feed"))
+    wh = refresh.Warehouse(str(tmp_path / "warehouse"))
+    with pytest.raises(ValueError, match="2026-01-02"):
+        refresh.load_pending(spark, Tables(spark, root), wh, ["national"])
+    assert refresh.read_state(spark, wh).count() == 0
 
 
 def test_incremental_batch_equals_full_load_and_reruns_cleanly(spark, sf001):
@@ -62,7 +114,9 @@ def test_crash_before_stamp_repeats_harmlessly(spark, sf001):
     tables = Tables(spark, sf001)
     wh = refresh.Warehouse(sinks.new_run_dir(spark, "test-warehouse"))
     refresh.seed_from_earliest_copies(spark, tables, wh, "regional")
+    before = refresh.read_warehouse_fact(spark, wh, "regional_intensity").checkpoint()
     refresh.load_pending(spark, tables, wh, ["regional"], stamp=False)
+    assert _same(refresh.read_warehouse_fact(spark, wh, "regional_intensity"), before)
     again = refresh.load_pending(spark, tables, wh, ["regional"])
     assert again.count() > 0
     assert _same(refresh.read_warehouse_fact(spark, wh, "regional_intensity"), warehouse.load_regional_intensity(spark, sf001))
