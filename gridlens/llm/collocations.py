@@ -28,7 +28,7 @@ from gridlens.sources.sinks import cut_lineage
 UNKNOWN = "und"
 DEPTH = 3
 #: Suffixes that a group should hold at most, and those that a task gathers before it sends them on.
-GROUP_SUFFIXES, GATHERED = 1 << 21, 1 << 21
+GROUP_SUFFIXES, GATHERED = 1 << 21, 1 << 19
 #: A phrase goes if a longer one holds it and is at least this share as frequent.
 COVERED_PERCENT = 50
 
@@ -36,7 +36,7 @@ _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[ord(char) for char in ".,;:!?\n\v\f\r"]] = True
 _GAPS = _BREAKS.copy()
 _GAPS[[0x20, 0x09]] = True
-_BLOCK = 2 << 20
+_BLOCK = 1 << 20
 _NODE = "lang string, h1 long, h2 long, h3 long, n long"
 
 
@@ -131,6 +131,13 @@ def spread_suffixes(docs: DataFrame, hot: np.ndarray, groups: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: dict[str, list[np.ndarray]] = {}
+        held = 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            while gathered:
+                name, parts = gathered.popitem()
+                yield from pack(name, np.concatenate(parts, axis=1))
+
         for batch in batches:
             names, langs = _languages(batch.column(0))
             for block in text_blocks(batch.column(1), _BLOCK):
@@ -143,10 +150,11 @@ def spread_suffixes(docs: DataFrame, hot: np.ndarray, groups: int) -> DataFrame:
                 spoken = langs[owners + block.first_row]
                 for lang in np.unique(spoken).tolist():
                     gathered.setdefault(names[lang], []).append(after[:, spoken == lang])
-            for name in [n for n, parts in gathered.items() if sum(part.shape[1] for part in parts) >= GATHERED]:
-                yield from pack(name, np.concatenate(gathered.pop(name), axis=1))
-        for name, parts in gathered.items():
-            yield from pack(name, np.concatenate(parts, axis=1))
+                held += len(starts)
+                if held >= GATHERED:
+                    yield from flush()
+                    held = 0
+        yield from flush()
 
     return docs.mapInArrow(read, "lang string, group long, suffixes binary, counts binary")
 
