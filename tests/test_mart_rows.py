@@ -94,8 +94,8 @@ def test_capacity_needs_a_scenario_and_names_its_edition(spark):
 
 def test_calm_spells_end_at_missing_days(spark):
     calm = [1, 2, 4, 5, 7]
-    days = [(date(2026, 1, d), 1.0 if d in calm else 9.0, float(d)) for d in range(1, 60 - 8) if d < 32 and d != 3]
-    days += [(date(2026, 2, d), 9.0, 0.0) for d in range(1, 25)]
+    days = [(date(2026, 1, d), 1.0 if d in calm else 9.0, float(d)) for d in range(1, 32) if d != 3]
+    days += [(date(2026, 2, d), 9.0, 0.0) for d in range(1, 11)]
     daily = spark.createDataFrame(days, "day date, wind double, price double")
     rows = [(None, GAS, 20260101, Decimal(30)), (None, GAS, 20260101, Decimal(30)), (None, WIND, 20260102, Decimal(60)), (None, IMPORTS, 20260102, Decimal(900))]
     generation = spark.createDataFrame(rows, GENERATION)
