@@ -32,6 +32,9 @@ GROUP_SUFFIXES, GATHERED = 1 << 21, 1 << 19
 #: A phrase goes if a longer one holds it and is at least this share as frequent.
 COVERED_PERCENT = 50
 
+#: Phrases of a language are ranked in so many parts first.
+PARTS = 64
+
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[ord(char) for char in ".,;:!?\n\v\f\r"]] = True
 _GAPS = _BREAKS.copy()
@@ -241,7 +244,11 @@ def mine_phrases(
         F.when(early <= late, F.col("n23")).otherwise(F.col("n3")).alias("r"),
     )
     scored = pairs.union(triples).withColumn("score", _score(F.col("a"), F.col("l"), F.col("r")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= report)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # A language's best are among the best of its parts, which leaves a bounded number of rows to rank at once.
+    parts = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        parts = parts.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= report)
+    best = parts.drop("part")
     sizes = words.where("word = ''").select("lang", F.col("n"))
     return best.join(F.broadcast(sizes), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
