@@ -27,13 +27,13 @@ def _stars(edges: DataFrame, small: bool) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest id it is connected to, for every linked node that isn't a root itself.
 
-    ``links`` has two integer columns ``a`` and ``b``; direction, repeats and
+    ``links`` has two integer columns; direction, repeats and
     self-links don't matter. Rounds go on until the stars stand still, which
     takes about the logarithm of a component's length, and each is written to
     the checkpoint folder.
     """
     greater, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = cut_lineage(links.select(greater, smaller).where("a > b").distinct())
+    edges = cut_lineage(links.toDF("a", "b").select(greater, smaller).where("a > b").distinct())
     said = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

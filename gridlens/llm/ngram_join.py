@@ -16,7 +16,7 @@ that lose no link:
    groups. Of these, ordered by rising frequency, a prefix is indexed that must
    hold two common shingles: rare shingles one by one, frequent ones only in
    pairs. The classes under an entry are compared with its most central one,
-   turn by turn while that joins groups, and then with all others of it.
+   and then with all others of it that are still in another group.
 
 Only classes from different groups meet in step 3, so no group is expanded into
 all its pairs. Before any comparison a bitmap tells most unlike sets apart.
@@ -24,10 +24,9 @@ all its pairs. Before any comparison a bitmap tells most unlike sets apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +40,6 @@ from gridlens.sources.sinks import cut_lineage
 
 #: Shingles in up to so many classes are indexed alone, others in pairs.
 RARE = 8
-#: Comparisons with central classes go on while a turn links more than one in so many of the classes compared.
-WORTHWHILE = 20
 #: Frequent shingles are indexed in pairs within so many classes.
 TOKEN_CLASSES = 16
 #: 64-bit words of the bitmap that tells unlike sets apart before they are compared, and of the short one for index entries.
@@ -220,17 +217,17 @@ def _grouped(classes: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("g", F.coalesce("root", "c")).drop("node", "root")
 
 
-def _centres(rows: DataFrame, groups: DataFrame, by: str, turn: int) -> DataFrame:
+def _centres(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
     """The most central class ``b`` under the same ``by``, for each row (``c``, ``weight``, ``by``) of another group."""
     same = Window.partitionBy(by)
-    member = F.struct("weight", F.xxhash64("c", F.lit(turn)).alias("tie"), "c", "g")
+    member = F.struct("weight", F.xxhash64("c").alias("tie"), "c", "g")
     led = _grouped(rows, groups).select("c", "g", by, F.count("*").over(same).alias("df"), F.max(member).over(same).alias("centre"))
     return led.where("centre.g != g").select("c", F.col("centre.c").alias("b"), "df")
 
 
-def _nearest(shown: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _nearest(shown: DataFrame, groups: DataFrame) -> DataFrame:
     """Central classes of other groups that share the most shingles with each class, and the rarest ones."""
-    met = _centres(shown.select("c", "weight", F.explode("shown").alias("shingle")), groups, "shingle", turn)
+    met = _centres(shown.select("c", "weight", F.explode("shown").alias("shingle")), groups, "shingle")
     votes = met.groupBy(F.col("c").alias("a"), "b").agg(F.count("*").alias("common"), F.sum(1 / F.col("df")).alias("rare"))
     best = votes.groupBy("a").agg(F.array_distinct(F.array(F.max_by("b", "common"), F.max_by("b", "rare"))).alias("b"))
     return best.select("a", F.explode("b").alias("b"))
@@ -278,18 +275,13 @@ def _meeting(entries: DataFrame, sets: DataFrame, groups: DataFrame, like: Liken
         rows.alias("y"),
         (F.col("x.entry") == F.col("y.entry")) & (F.col("x.c") < F.col("y.c")) & (F.col("x.g") != F.col("y.g")) & _near("x", "y", SHORT, like),
     )
-    return _candidates(pairs.select(F.col("x.c").alias("a"), F.col("y.c").alias("b")), sets, like)
+    return pairs.select(F.col("x.c").alias("a"), F.col("y.c").alias("b"))
 
 
-def _link_centres(choose: Callable[[DataFrame, int], DataFrame], sets: DataFrame, links: DataFrame, like: Likeness) -> DataFrame:
-    """Add the links that ``choose(groups, turn)`` finds to ``links``, turn by turn while many are found."""
-    least = sets.count() / WORTHWHILE
-    for turn in count():
-        pairs = cut_lineage(_candidates(choose(component_roots(links), turn), sets, like))
-        found = cut_lineage(_linked(pairs, sets, like))
-        links = links.union(found)
-        if found.count() <= least:
-            return links
+def _joined_groups(groups: DataFrame, pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """The groups after the classes of ``pairs`` (``a``, ``b``) were compared."""
+    found = _linked(cut_lineage(_candidates(pairs, sets, like)), sets, like)
+    return component_roots(groups.union(found))
 
 
 def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 3, percent: int = 90) -> DataFrame:
@@ -322,14 +314,13 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width:
         .select("c", "shown", F.round(F.col("spread") / F.least("n", 2 * may_differ + 3), 3).alias("weight"))
     )
     sets = cut_lineage(_full_sets(docs, shown.join(classes.select("c", "key"), "c"), text, key, like))
-    links = _link_centres(lambda groups, turn: _nearest(shown, groups, turn), sets, docs.sparkSession.createDataFrame([], "a long, b long"), like)
-    entries = cut_lineage(_index(sets, component_roots(links), like))
+    alone = docs.sparkSession.createDataFrame([], "node long, root long")
+    groups = _joined_groups(alone, _nearest(shown, alone), sets, like)
+    entries = cut_lineage(_index(sets, groups, like))
     sets = cut_lineage(sets.join(entries.select("c").distinct(), "c", "left_semi"))
-    links = _link_centres(
-        lambda groups, turn: _centres(entries, groups, "entry", turn).select(F.col("c").alias("a"), "b"), sets, links, like
-    )
-    rest = cut_lineage(_meeting(entries, sets, component_roots(links), like))
-    roots = component_roots(links.union(cut_lineage(_linked(rest, sets, like))))
+    central = _centres(entries, groups, "entry").select(F.col("c").alias("a"), "b")
+    groups = _joined_groups(groups, central, sets, like)
+    roots = _joined_groups(groups, _meeting(entries, sets, groups, like), sets, like)
 
     keys = classes.select("c", "key")
     members = roots.select(F.col("node").alias("c"), "root").union(roots.select("root", "root").distinct())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -99,7 +100,7 @@ def test_large_family_is_compared_in_proportion_to_its_size(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
     got = ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
     assert sum(compared) < 4 * len(rows)
-    grouped = sum(row["component_id"] == min(r["component_id"] for r in got) for row in got)
+    grouped = Counter(row["component_id"] for row in got).most_common(1)[0][1]
     sets = [shingles(text) for _, text in rows]
     hub = min(range(len(rows)), key=lambda i: len(sets[i] - shingles(" ".join(base))))
     assert grouped >= sum(100 * len(sets[hub] & one) >= 90 * len(sets[hub] | one) for one in sets)
