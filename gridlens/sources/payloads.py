@@ -90,9 +90,10 @@ def read_json_payloads(spark: SparkSession, path: str, schema: str = REGIONAL_PA
     """Whole-file JSON documents parsed with a declared nested schema.
 
     Each landed file is one document; ``_metadata.file_path`` names the file so
-    that rows can be tied back to the manifest.
+    that rows can be tied back to the manifest. Text that doesn't fit the schema
+    is returned in a field ``_corrupt_record``, if the schema has one.
     """
     raw = spark.read.text(path, wholetext=True).select(
         "value", F.col("_metadata.file_path").alias("file_path")
     )
-    return raw.select("file_path", F.from_json("value", schema).alias("doc"))
+    return raw.select("file_path", F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("doc"))

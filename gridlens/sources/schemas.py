@@ -59,9 +59,28 @@ TABLES = {
     "loss_events": LOSS_EVENTS,
 }
 
+
+def _records(table: str) -> str:
+    """A document that lists the rows of a feed table as they are."""
+    return f"data array<struct<{table.removeprefix('file_id bigint, ')}>>"
+
+
 # Nested JSON payload documents as landed, one document per file (whole-file reads).
 REGIONAL_PAYLOAD = (
     "data array<struct<from:string, regions:array<struct<regionid:tinyint, "
     "intensity:struct<forecast:int, index:string>, "
     "generationmix:array<struct<fuel:string, perc:double>>>>>>"
 )
+NATIONAL_PAYLOAD = (
+    "data array<struct<from:string, intensity:struct<forecast:int, actual:int, index:string>, "
+    "generationmix:array<struct<fuel:string, perc:double>>>>"
+)
+PAYLOADS = {
+    "regional": REGIONAL_PAYLOAD,
+    "national": NATIONAL_PAYLOAD,
+    "generation_mix": NATIONAL_PAYLOAD,
+    "generation": _records(GENERATION_FEED),
+    "price": _records(PRICE_FEED),
+    "weather": _records(WEATHER_FEED),
+    "capacity": _records(CAPACITY_RECORDS),
+}
