@@ -7,8 +7,9 @@ never fails. Blocking checks stop the export when they fail.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.sources.capacity import TECHNOLOGIES
@@ -30,6 +31,8 @@ PRICE_SIZES = "Price half-hours without all 14 regions"
 NEGATIVE_GENERATION = "Negative GB generation (other than storage)"
 CAPACITY_COVERAGE = "Technologies without a capacity actual, outlook and target"
 
+BLOCKING = [DOWNLOADS_WAITING, INTENSITY_RANGE, PRICE_RANGE, NATIONAL_LOADED, GENERATION_LOADED, CAPACITY_COVERAGE]
+
 DEFAULT_NOW = datetime(2026, 11, 5, 6, 0)
 
 
@@ -126,6 +129,13 @@ def check_capacity_coverage(capacity: DataFrame) -> DataFrame:
     return _row(full.select((F.lit(len(TECHNOLOGIES)) - F.col("full")).alias("failures")), CAPACITY_COVERAGE, True)
 
 
+def _findings(df: DataFrame, failures: dict[str, Column]) -> DataFrame:
+    """A row per check with its failures, all counted in one pass over ``df``."""
+    counted = df.agg(*[count.cast("bigint").alias(f"f{i}") for i, count in enumerate(failures.values())])
+    rows = [F.struct(F.lit(name).alias("check_name"), F.col(f"f{i}").alias("failures")) for i, name in enumerate(failures)]
+    return counted.select(F.inline(F.array(*rows)))
+
+
 def quality_report(
     manifest: DataFrame,
     national: DataFrame,
@@ -137,21 +147,54 @@ def quality_report(
     capacity: DataFrame,
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """All fourteen checks, one row each, passes included (six blocking)."""
-    parts = [
-        check_value_ranges(manifest, national, regional, price),
-        check_not_empty_facts(national, generation),
-        check_fact_gaps(national, generation),
-        check_stale_actuals(national, now),
-        check_mix_sums(national_mix),
-        check_group_sizes(regional, weather, price),
-        check_negative_generation(generation),
-        check_capacity_coverage(capacity),
+    """All fourteen checks, one row each, passes included (six blocking).
+
+    Each table is read once, by one aggregate that carries all of its rules. A
+    rule that spans two tables adds up what both find.
+    """
+    def outside(name: str, low: float, high: float) -> Column:
+        return F.coalesce(~F.col(name).between(low, high), F.lit(False))
+
+    def per_period(df: DataFrame, period: str, violates: Column) -> DataFrame:
+        return df.groupBy(F.col(period).alias("period")).agg(F.count("*").alias("n"), F.count_if(violates).alias("bad"))
+
+    def wrong_size(n: int) -> Column:
+        return F.count_if(F.col("n") != n)
+
+    def missing(period: str) -> Column:
+        slots = F.timestamp_diff("MINUTE", F.min(period), F.max(period)) / 30
+        return F.floor(slots) + 1 - F.count("*")
+
+    never = F.lit(False)
+    bad_rows = F.coalesce(F.sum("bad"), F.lit(0))
+    none_there = (F.count("*") == 0).cast("int")
+    stale = (F.col("period_start_utc") < F.lit(now - timedelta(days=7)).cast("timestamp_ntz")) & F.col("actual").isNull()
+    sums = national_mix.groupBy("period_start_utc").agg(F.sum("share_pct").alias("total"))
+    negative = (F.col("mw") < 0) & ~F.col("fuel_id").isin(6, 10)
+    bases = capacity.groupBy("technology").agg(F.count_distinct("basis").alias("bases"))
+    found = [
+        _findings(manifest, {DOWNLOADS_WAITING: F.count_if(F.col("loaded_at").isNull())}),
+        _findings(national, {
+            INTENSITY_RANGE: F.count_if(outside("forecast", 0, 1000) | outside("actual", 0, 1000)),
+            NATIONAL_LOADED: none_there,
+            NATIONAL_MISSING: missing("period_start_utc"),
+            STALE_ACTUALS: F.count_if(stale),
+        }),
+        _findings(per_period(generation, "period_start_utc", negative), {
+            GENERATION_LOADED: none_there, GENERATION_MISSING: missing("period"), NEGATIVE_GENERATION: bad_rows,
+        }),
+        _findings(per_period(regional, "period_start_utc", outside("intensity", 0, 1000)), {
+            INTENSITY_RANGE: bad_rows, REGIONAL_SIZES: wrong_size(18),
+        }),
+        _findings(per_period(price, "period_start_utc", outside("price_p_kwh", -100, 500)), {
+            PRICE_RANGE: bad_rows, PRICE_SIZES: wrong_size(14),
+        }),
+        _findings(per_period(weather, "hour_start_utc", never), {WEATHER_SIZES: wrong_size(15)}),
+        _findings(sums, {MIX_SUMS: F.count_if(~F.col("total").between(98, 102))}),
+        _findings(bases, {CAPACITY_COVERAGE: len(TECHNOLOGIES) - F.count_if(F.col("bases") == 3)}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    totals = reduce(DataFrame.unionByName, found).groupBy("check_name").agg(F.sum("failures").alias("failures"))
+    return totals.select("check_name", F.col("check_name").isin(BLOCKING).alias("is_blocking"), "failures")
 
 
 def quality_gate(report: DataFrame) -> DataFrame:
