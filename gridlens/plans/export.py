@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.sources.windows import new_load_id
+
 FLOAT_PLACES = 4
+EXPORTS = "export_id string, name string, path string, rows bigint"
 
 
 def _midnight_columns(df: DataFrame) -> list[str]:
@@ -40,10 +43,35 @@ def write_json_records(df: DataFrame, path: str, order: list[str]) -> tuple[str,
     """Write ``df`` as JSON records sorted by ``order`` (NULL fields kept); returns (path, rows).
 
     A global sort range-partitions the rows, so the part files are in order and
-    no single task holds the whole mart.
+    no single task holds the whole mart. The rows are counted as they are written.
     """
     out = json_ready(df)
     if order:
         out = out.orderBy(*order)
+    written = Observation()
+    out = out.observe(written, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return path, df.count()
+    return path, written.get["rows"]
+
+
+def write_export(spark: SparkSession, path: str, outputs: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Write all ``outputs`` (name: rows and their order) as one export below ``path``; returns its list of files.
+
+    Each export has a folder of its own and counts once its list is added to
+    ``path/exports``, after everything else is written. One that stops half-way
+    leaves the last complete export as it was.
+    """
+    export_id = new_load_id()
+    listing = []
+    for name, (df, order) in outputs.items():
+        place, rows = write_json_records(df, f"{path}/{export_id}/{name}", order)
+        listing.append((export_id, name, place, rows))
+    spark.createDataFrame(listing, EXPORTS).coalesce(1).write.mode("append").parquet(f"{path}/exports")
+    return last_export(spark, path)
+
+
+def last_export(spark: SparkSession, path: str) -> DataFrame:
+    """``name``, ``path`` and ``rows`` of each output of the last complete export below ``path``."""
+    exports = spark.read.schema(EXPORTS).parquet(f"{path}/exports")
+    newest = exports.agg(F.max("export_id")).first()[0]
+    return exports.where(F.col("export_id") == newest).select("name", "path", "rows")

@@ -5,7 +5,8 @@ Warehouse layout under one root folder::
     <warehouse>/facts/<fact>/slot=<window start>.<load>/part-*.parquet
     <warehouse>/state            stamps: loaded copy and its load per (source, window_start)
     <warehouse>/capacity         replaced whole
-    <export>/<mart>/part-*.json
+    <export>/<export id>/<mart>/part-*.json
+    <export>/exports             list of complete exports
 
 Order of work for each run: choose the copy that counts for every window,
 compare it with the loaded state, write the rows of pending windows beside the
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import manifest as manifest_ops
 from gridlens.operators import marts, quality
+from gridlens.plans.export import write_export
 from gridlens.plans.facts import FACT_COLUMNS, FACT_SCHEMAS
 from gridlens.sources import capacity as capacity_loader
 from gridlens.sources import loaders, payloads, sinks, windows
@@ -210,18 +212,21 @@ def quality_report_of(spark: SparkSession, tables: Tables, wh: Warehouse, now: d
 
 
 def export_marts_to(spark: SparkSession, tables: Tables, wh: Warehouse, path: str, report: DataFrame, now: datetime) -> DataFrame:
-    """Write the marts, the check report and an export timestamp as JSON records."""
+    """Write the marts, the check report and an export timestamp as JSON records.
+
+    What several marts build on is stored first, so it is computed once.
+    """
     def fact(n: str) -> DataFrame:
         return read_warehouse_fact(spark, wh, n)
 
     generation = fact("generation")
-    annual = marts.annual_mix(marts.tag_periods(generation))
+    annual = sinks.cut_lineage(marts.annual_mix(marts.tag_periods(generation)))
     last = marts.latest_period(generation)
     trend = marts.share_trend(annual, last)
     periods = marts.region_periods(fact("regional_intensity"))
     summary = marts.region_summary(marts.region_intensity(fact("regional_intensity"), periods),
                                    marts.region_fuel_mix(fact("regional_mix"), periods))
-    half_hours = marts.region_half_hour(fact("regional_mix"), fact("price"), fact("weather"), periods)
+    half_hours = sinks.cut_lineage(marts.region_half_hour(fact("regional_mix"), fact("price"), fact("weather"), periods))
     cap = spark.read.schema(FACT_SCHEMAS["capacity"]).parquet(wh.capacity)
     stored = manifest_ops.manifest_from_files(tables.feed_files)
     facts = {n: fact(n) for n in ("national_intensity", "national_mix", "regional_intensity", "regional_mix", "weather",
@@ -238,10 +243,7 @@ def export_marts_to(spark: SparkSession, tables: Tables, wh: Warehouse, path: st
         "checks": (report, ["is_blocking", "check_name"]),
         "meta": (spark.range(1).select(F.lit(now).cast("timestamp_ntz").alias("exported_at")), []),
     }
-    from gridlens.plans.export import write_json_records
-
-    listing = [write_json_records(df, os.path.join(path, name), order) + (name,) for name, (df, order) in outputs.items()]
-    return spark.createDataFrame([(n, p, r) for p, r, n in listing], "name string, path string, rows bigint")
+    return write_export(spark, path, outputs)
 
 
 def daily_refresh(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, warehouse: str | None = None,
