@@ -16,6 +16,7 @@ set bits before its own.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -34,6 +35,11 @@ _CELLS_PER_KEY = 2
 MANIFEST = "part int, shard string, n_docs long, n_ids long"
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark names it, in the form that pyarrow knows: S3 has the scheme ``s3`` there."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def _cells(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     salt = np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
     return (mix(keys + salt) % np.uint64(size)).astype(np.int64)
@@ -101,7 +107,7 @@ class TokenShard:
     """An open shard; ids are read from the payload document by document."""
 
     def __init__(self, path: str) -> None:
-        store, name = fs.FileSystem.from_uri(path)
+        store, name = fs.FileSystem.from_uri(arrow_uri(path))
         with store.open_input_file(f"{name}.npz") as file:
             arrays = dict(np.load(io.BytesIO(file.read())))
         self.keys, self.known, self.bounds = arrays["keys"], arrays["known"], arrays["bounds"]
@@ -134,8 +140,8 @@ def write_token_shards(
     """Encode every whole text, append ``end_id``, and write the ids in ascending key order as shards in ``folder``.
 
     Returns the manifest, a row per shard in order, also stored in
-    ``folder/manifest``. ``folder`` must be shared by all executors, by a path
-    or URI that pyarrow can write. A task that is run again writes new files,
+    ``folder/manifest``. ``folder`` must be shared by all executors, in a store
+    that pyarrow can write; ``s3a`` paths are fine, with credentials from the executors' environment. A task that is run again writes new files,
     and only those of finished tasks are in the manifest. Keys are integers;
     NULL keys come first and can't be looked up; equal keys are ordered by
     text. NULL and empty texts consist of the end id. An empty table gives no
@@ -147,7 +153,7 @@ def write_token_shards(
         encoder = fragment_encoder(definition)
         width = 2 if max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id) < 1 << 16 else 4
         end = np.array([end_id], "<u4").tobytes()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_uri(folder))
         name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         keys, lengths, payload = [], [], None
         for batch in batches:
