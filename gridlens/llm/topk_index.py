@@ -163,6 +163,7 @@ def search(
                     names=["query_id", "vec_id", "score"],
                 )
 
-    found = index.join(queries, "block").mapInArrow(answer, "query_id long, vec_id long, score long")
+    # Packed rows are far larger than Spark expects of them, so neither side may be broadcast.
+    found = index.hint("merge").join(queries, "block").mapInArrow(answer, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

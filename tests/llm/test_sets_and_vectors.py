@@ -163,3 +163,10 @@ def test_search_equals_all_products(spark):
         want += [(key, rank, other, -score) for rank, (score, other) in enumerate(scores, 1)]
     assert sorted(map(tuple, found)) == sorted(want)
     assert topk_index.search(table.limit(0), F.lit(True), k=5).collect() == []
+
+
+def test_search_broadcasts_no_packed_vectors(spark):
+    vectors = spark.createDataFrame([(i, [0.5, i / 40]) for i in range(40)], "vec_id long, embedding array<float>")
+    found = topk_index.search(vectors, F.col("vec_id") % 20 == 0, k=2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 4
