@@ -14,6 +14,8 @@ FEEDS = {
     "regional": "regional_feed", "national": "national_feed", "generation_mix": "national_feed",
     "generation": "generation_feed", "price": "price_feed", "weather": "weather_feed", "capacity": "capacity_records",
 }
+#: Facts whose rows lie together by window when they are made.
+DEALT = ("regional_intensity", "regional_mix")
 
 
 def land_documents(tables: Tables, folder: str) -> None:
@@ -40,8 +42,8 @@ def facts_of_documents(spark: SparkSession, feed_files: DataFrame, folder: str)
     return {
         "national_intensity": loaders.load_national_intensity(feed_files, national),
         "national_mix": loaders.load_national_mix(feed_files, feed("generation_mix")),
-        "regional_intensity": loaders.regional_intensity_from_entries(entries),
-        "regional_mix": loaders.regional_mix_from_entries(entries),
+        "regional_intensity": loaders.regional_intensity_from_entries(entries, deal=loaders.by_window),
+        "regional_mix": loaders.regional_mix_from_entries(entries, deal=loaders.by_window),
         "weather": loaders.load_weather(feed_files, feed("weather")),
         "generation": loaders.load_generation(feed_files, feed("generation")),
         "prices": loaders.load_prices(feed_files, feed("price")),
@@ -56,7 +58,7 @@ def _stored(spark: SparkSession, name: str, fact: DataFrame, folder: str) -> Dat
     if name == "capacity":
         sinks.write_table(fact, path)
     else:
-        sinks.write_fact(fact, path)
+        sinks.write_fact(fact, path, dealt=name in DEALT)
     return sinks.read_fact(spark, path, FACT_SCHEMAS[name]).select(*FACT_COLUMNS[name])
 
 

@@ -1,6 +1,6 @@
 """Raw JSON documents in a landing folder: one per landed file, nested as its source delivers it.
 
-Layout: ``<folder>/<source>/file_id=<number>/part-*.txt``. Each document is an
+Layout: ``<folder>/<source>/file_id=<number>/part-*.txt.gz``. Each document is an
 object whose ``data`` lists the records. A file covers one calendar window of one
 source, so a document stays small however long the history grows.
 """
@@ -23,15 +23,20 @@ def _record(feed: DataFrame) -> Column:
 
 
 def write_documents(feed_files: DataFrame, source: str, feed: DataFrame, folder: str) -> None:
-    """Write one document for every landed file of ``source``; a file without payload rows gets an empty list."""
+    """Write one compressed document for every landed file of ``source``; a file without payload rows gets an empty list.
+
+    Payload rows are shuffled once, by file, and stay there until they are written.
+    """
+    feed = feed.repartition("file_id")
     if source == "regional":
         feed = feed.groupBy("file_id", "period_from").agg(F.collect_list(F.struct(*REGION_FIELDS)).alias("regions"))
     files = feed_files.where(F.col("source") == source).select("file_id")
     records = feed.groupBy("file_id").agg(F.collect_list(_record(feed)).alias("data"))
     # A missing list must be told from a missing file, so it is written as an empty one.
     data = F.coalesce("data", F.array())
-    documents = files.join(records, "file_id", "left").select("file_id", F.to_json(F.struct(data.alias("data"))))
-    documents.write.partitionBy("file_id").text(f"{folder}/{source}")
+    # Whole documents are too large to broadcast.
+    documents = files.hint("merge").join(records, "file_id", "left").select("file_id", F.to_json(F.struct(data.alias("data"))))
+    documents.write.partitionBy("file_id").option("compression", "gzip").text(f"{folder}/{source}")
 
 
 def read_documents(spark: SparkSession, folder: str, source: str, file_ids: list[int] | None = None) -> DataFrame:

@@ -86,3 +86,11 @@ def test_null_and_missing_capacity_fields_stay_apart(spark):
     documents.write_documents(one_file(spark, "capacity"), "capacity", feed, target)
     targets = capacity.capacity_targets(documents.read_documents(spark, target, "capacity")).collect()
     assert [(row.technology, row.capacity_mw) for row in targets] == [("Batteries", 7.0)]
+
+
+def test_documents_are_compressed(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="gridlens-documents-")
+    tables = Tables(spark, sf0001)
+    documents.write_documents(tables.feed_files, "regional", tables.regional_feed, target)
+    names = [name for _, _, files in os.walk(target) for name in files if name.startswith("part-")]
+    assert names and all(name.endswith(".txt.gz") for name in names)
