@@ -38,6 +38,8 @@ from gridlens.llm.sqltools import bind
 from gridlens.llm.textblocks import LOWER, mix, span_hashes, text_blocks, text_of, window_hashes, word_bounds
 from gridlens.sources.sinks import cut_lineage
 
+#: One shingle is shown beyond those that may differ for so many of them; more tell unlike sets apart sooner, but take room.
+SPARE = 4
 #: Shingles in up to so many classes are indexed alone, others in pairs.
 RARE = 8
 #: Frequent shingles are indexed in pairs within so many classes.
@@ -66,10 +68,16 @@ class Likeness:
     def shown(self, n: int) -> int:
         """Shingles that a set of ``n`` shows in step 1.
 
-        With d shingles that may differ, 2 d + 3 shown ones of each set have at
-        least d + 2 in common with those of any linked set, also a smaller one.
+        At most d of its shingles are missing from a linked set. So the d + k of
+        lowest hash hold the k lowest common ones, and so do those of the other set.
         """
-        return 2 * (n * (100 - self.percent) // 100) + 3
+        may_differ = n * (100 - self.percent) // 100
+        return may_differ + may_differ // SPARE + 3
+
+    def least_shared(self, n: Column) -> Column:
+        """Shown shingles that a set of ``n`` has in common with those of any linked set, also the smallest one, at least."""
+        smallest = self.least_common(n)
+        return F.floor((smallest - self.least_common(smallest)) / SPARE).cast("int") + 3
 
     @property
     def small(self) -> int:
@@ -306,12 +314,11 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width:
         .withColumn("df", F.count("*").over(same))
         .where("df > 1")
     )
-    may_differ = F.col("n") - like.least_common(F.col("n"))
     shown = cut_lineage(
         shared.groupBy("c", "n")
         .agg(F.collect_list("shingle").alias("shown"), F.sum(F.ln("df")).alias("spread"))
-        .where(F.size("shown") >= may_differ + 2)
-        .select("c", "shown", F.round(F.col("spread") / F.least("n", 2 * may_differ + 3), 3).alias("weight"))
+        .where(F.size("shown") >= like.least_shared(F.col("n")))
+        .select("c", "shown", F.round(F.col("spread") / F.col("n"), 3).alias("weight"))
     )
     sets = cut_lineage(_full_sets(docs, shown.join(classes.select("c", "key"), "c"), text, key, like))
     alone = docs.sparkSession.createDataFrame([], "node long, root long")
@@ -350,7 +357,10 @@ def keep_first_copies(docs: DataFrame, text: str = "text", key: str = "doc_id",
     while row in {name.lower() for name in docs.columns}:
         row += "_"
     name = F.col(f"`{key}`")
-    marked = docs.withColumn(row, F.struct(name.isNull().alias("late"), name.alias("key"), F.xxhash64(f"`{text}`").alias("text")))
+    # Cast to the type that comes back from the groups, so that both sides of the join are dealt by the column itself.
+    kind = f"struct<late:boolean,key:{docs.schema[key].dataType.simpleString()},text:bigint>"
+    marked = docs.withColumn(row, F.struct(name.isNull().alias("late"), name.alias("key"), F.xxhash64(f"`{text}`").alias("text")).cast(kind))
     groups = near_copies(marked, text, row, width, percent)
     first = groups.where(F.col(row) == F.col("component_id")).select(F.col(row).alias("first")).distinct()
-    return marked.join(first, F.col(row).eqNullSafe(F.col("first")), "left_semi").dropDuplicates([row]).drop(row)
+    # Rows are dealt by the column that repeats are dropped by, so texts move once.
+    return marked.join(first, F.col(row) == F.col("first"), "left_semi").dropDuplicates([row]).drop(row)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import mixing, ngram_join, topk_index
 from gridlens.llm.components import component_roots
+from gridlens.sources.sinks import cut_lineage
 
 
 def shingles(text, width=3):
@@ -170,3 +172,22 @@ def test_search_broadcasts_no_packed_vectors(spark):
     found = topk_index.search(vectors, F.col("vec_id") % 20 == 0, k=2)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 4
+
+
+def test_cut_lineage_leaves_no_shuffle_files(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = files()
+    rows = cut_lineage(spark.range(1000).groupBy(F.col("id") % 100).count())
+    end = time.time() + 20
+    while files() > before and time.time() < end:
+        time.sleep(0.2)
+    assert files() <= before
+    assert rows.count() == 100
+
+
+def test_texts_are_dealt_once_to_drop_near_copies(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
+    kept = ngram_join.keep_first_copies(docs)
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1]
+    top = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "cast(row" not in top.split("LeftSemi")[0]
