@@ -7,6 +7,8 @@ that lose no link:
 
 1. Each class shows the shingles of lowest hash. Classes that share too few of
    these with others can't be linked and are done, which is most of a corpus.
+   The same is asked of a fixed part of all shingles of the others, which
+   leaves hardly more than the classes that have near copies.
 2. Every other class is compared with the most central class among those that
    it shares shingles with, the one whose own shingles are the most widespread.
    Large groups of near copies collapse here at a cost in proportion to their
@@ -79,6 +81,11 @@ class Likeness:
         smallest = self.least_common(n)
         return F.floor((smallest - self.least_common(smallest)) / SPARE).cast("int") + 3
 
+    @property
+    def part(self) -> int:
+        """Percent of all shingles that are looked up before the whole sets: more than may differ, so that unlike sets stand out."""
+        return min(100, 10 + 2 * (100 - self.percent))
+
     @property
     def small(self) -> int:
         """Largest set that can be linked with too few common shingles for the index of pairs."""
@@ -167,6 +174,16 @@ def _full_sets(docs: DataFrame, classes: DataFrame, text: str, key: str, like: L
     return chosen.select("c", "text").mapInArrow(build, "c long, n int, shingles array<long>, bits array<long>")
 
 
+def _with_company(sets: DataFrame, like: Likeness) -> DataFrame:
+    """The sets that hold no more shingles of their own than may be missing from a linked one, going by a part of all hashes."""
+    part = F.filter("shingles", lambda s: F.pmod(s, F.lit(100)) < like.part)
+    held = sets.select(F.struct("c", "n").alias("only"), F.explode(part).alias("shingle"))
+    own = held.groupBy("shingle").agg(F.count("*").alias("df"), F.min("only").alias("only")).where("df = 1")
+    n = F.col("only.n")
+    lonely = own.groupBy("only").count().where(F.col("count") > n - like.least_common(n)).select("only.c")
+    return sets.join(cut_lineage(lonely), "c", "left_anti")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (``a``, ``b``) of classes whose full sets are similar enough."""
 
@@ -321,7 +338,9 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", width:
         .select("c", "shown", F.round(F.col("spread") / F.col("n"), 3).alias("weight"))
     )
     sets = cut_lineage(_full_sets(docs, shown.join(classes.select("c", "key"), "c"), text, key, like))
-    alone = docs.sparkSession.createDataFrame([], "node long, root long")
+    sets = cut_lineage(_with_company(sets, like))
+    shown = shown.join(sets.select("c"), "c", "left_semi")
+    alone = docs.sparkSession.createDataFrame(pa.table({"node": pa.array([], pa.int64()), "root": pa.array([], pa.int64())}))
     groups = _joined_groups(alone, _nearest(shown, alone), sets, like)
     entries = cut_lineage(_index(sets, groups, like))
     sets = cut_lineage(sets.join(entries.select("c").distinct(), "c", "left_semi"))

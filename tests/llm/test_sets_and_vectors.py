@@ -108,6 +108,19 @@ def test_large_family_is_compared_in_proportion_to_its_size(spark, monkeypatch):
     assert grouped >= sum(100 * len(sets[hub] & one) >= 90 * len(sets[hub] | one) for one in sets)
 
 
+def test_texts_with_shingles_of_their_own_are_done_before_they_are_indexed(spark, monkeypatch):
+    # Two in five shingles are common to all texts, so many that most texts share some of the first ones they show.
+    common = " ".join(f"common{i}" for i in range(202))
+    texts = [f"{common} " + " ".join(f"own{i}x{j}" for j in range(300)) for i in range(40)]
+    rows = list(enumerate([*texts, f"{texts[0]} end", f"{texts[7]} end"]))
+    indexed = []
+    index = ngram_join._index
+    monkeypatch.setattr(ngram_join, "_index", lambda sets, *rest: indexed.append(sets.count()) or index(sets, *rest))
+    got = sorted(map(tuple, ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == groups_by_brute_force(rows)
+    assert indexed == [4]
+
+
 def test_near_copies_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, c string")
     assert ngram_join.near_copies(docs).collect() == []
