@@ -180,5 +180,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text",
                     ],
                     names=[key, "ids", "decoded"],
                 )
+        # Workers stay for later jobs, which need the memory.
+        encoder.known.clear()
 
     return docs.select(key, text).mapInArrow(code, f"`{key}` {kind}, ids array<int>, decoded string")
