@@ -12,26 +12,28 @@ from __future__ import annotations
 
 import os
 import re
-import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: White space by Unicode's definition.
-_WHITE = "\t-\r " + "".join(
-    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
-#: Latin letters that stay letters alone in lower case; the capital I with a dot doesn't.
-_LETTERS = "".join(char for char in map(chr, range(0x41, 0x250)) if char.isalpha() and char.lower().isalpha())
+from gridlens.llm.textblocks import IS_SPACE
+
+#: White space beyond ASCII: UTF-8 codes of two bytes and of three, and the first bytes of all.
+_WIDE_WHITE = {
+    2: [0xC285, 0xC2A0],
+    3: [0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080],
+}
+_WIDE_LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: White space as byte-level vocabularies write it: no-break space, then blank, line feed, tab and carriage return.
 _MARKED_GAPS = re.compile("(?:\u00c2\u0142|[\u0120\u010a\u0109\u010d ])")
 _REMEMBERED = 1_500_000
 _REMEMBERED_CHARS = 40
-_SLICE_CHARS = 1 << 20
+_SLICE_CHARS = 1 << 22
 
 
 def _kind(char: str) -> int:
@@ -59,17 +61,18 @@ def certain_cuts(entries: list[str]) -> set[str]:
     }
 
 
-def word_pattern(cuts: set[str]) -> re.Pattern:
-    """Splits a text into words, each with the white space before it.
-
-    White space starts a word; what precedes it never merges with it. Letters
-    are parted from the punctuation after them where that is a certain cut
-    after every letter.
-    """
-    letters = string.ascii_letters
-    after = "".join(re.escape(b) for b in string.punctuation if all(a + b in cuts for a in letters))
-    parted = f"[{_LETTERS}]++(?=[{after}])|" if after else ""
-    return re.compile(f"[{_WHITE}]*+(?:{parted}[^{_WHITE}]+)|[{_WHITE}]+")
+def white_bytes(data: np.ndarray) -> np.ndarray:
+    """Mask of the bytes of UTF-8 text that belong to white space by Unicode's definition."""
+    white = IS_SPACE[data]
+    leads = np.flatnonzero(_WIDE_LEADS[data])
+    if len(leads):
+        first, second, third = (np.take(data, leads + step, mode="clip").astype(np.int32) for step in range(3))
+        pairs = first << 8 | second
+        for size, codes in ((2, pairs), (3, pairs << 8 | third)):
+            found = leads[np.isin(codes, _WIDE_WHITE[size])]
+            for step in range(size):
+                white[found + step] = True
+    return white
 
 
 class FragmentEncoder:
@@ -85,46 +88,45 @@ class FragmentEncoder:
         entries = list(self.tokenizer.get_vocab(with_added_tokens=True))
         if any(re.search("[^ ] ", _MARKED_GAPS.sub(" ", entry)) for entry in entries):
             raise ValueError("this vocabulary merges words with the white space after them, so texts can't be cut there")
-        self.cuts = certain_cuts(entries)
-        self.words = word_pattern(self.cuts)
+        #: Whether there is a certain cut between two bytes, by 256 times the first plus the second.
+        self.cuts = np.zeros(1 << 16, dtype=bool)
+        self.cuts[[ord(a) << 8 | ord(b) for a, b in certain_cuts(entries)]] = True
         self.known: dict[str, bytes] = {}
 
-    def fragments(self, word: str) -> list[str]:
-        """Cut a word at its certain boundaries; letters alone have none."""
-        if word.lstrip().isalpha():
-            return [word]
-        cuts, out, start = self.cuts, [], 0
-        for i in range(1, len(word)):
-            if word[i - 1 : i + 1] in cuts:
-                out.append(word[start:i])
-                start = i
-        out.append(word[start:])
-        return out
-
-    def _encode_new(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words not met before, each distinct fragment encoded once."""
-        cut = {word: self.fragments(word) for word in words}
-        new = list({part for parts in cut.values() for part in parts}.difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {part: array("I", one.ids).tobytes() for part, one in zip(new, encoded, strict=True)}
-        for word, parts in cut.items():
-            if len(parts) > 1:
-                ids[word] = b"".join([ids.get(part) or self.known.get(part, b"") for part in parts])
-        return ids
+    def fragments(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """First byte of every fragment of some texts that lie back to back.
+
+        White space starts a fragment; what precedes it never merges with it.
+        """
+        white = white_bytes(data)
+        first = white.copy()
+        first[1:] &= ~white[:-1]
+        first[1:] |= self.cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        first[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return np.flatnonzero(first)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text."""
-        words = [self.words.findall(text) for text in texts]
-        new = set().union(*words).difference(self.known)
-        ids = self._encode_new(new) if new else {}
-        self.known.update(ids)
-        out = [b"".join(map(self.known.__getitem__, one)) for one in words]
-        for word in ids:
-            if len(word) > _REMEMBERED_CHARS:
-                del self.known[word]
+        """Ids of each text. Only distinct fragments become Python objects; the many repeated ones stay in arrays."""
+        _, bounds, values = pa.array(texts, pa.large_string()).buffers()
+        offsets = np.frombuffer(bounds, np.int64)[: len(texts) + 1]
+        if not offsets[-1]:
+            return [b""] * len(texts)
+        data = np.frombuffer(values, np.uint8)[: offsets[-1]]
+        starts = self.fragments(data, offsets)
+        edges = pa.py_buffer(np.append(starts, len(data)))
+        fragments = pa.Array.from_buffers(pa.large_string(), len(starts), [None, edges, values]).dictionary_encode()
+        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        places = [place for place, one in enumerate(ids) if one is None]
+        new = [distinct[place] for place in places]
+        for place, one in zip(places, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            ids[place] = array("I", one.ids).tobytes()
+        self.known.update((distinct[place], ids[place]) for place in places if len(distinct[place]) <= _REMEMBERED_CHARS)
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        return out
+        _, bounds, joined = pa.array(ids, pa.large_binary()).take(fragments.indices).buffers()
+        ends = np.frombuffer(bounds, np.int64)[np.searchsorted(starts, offsets)].tolist()
+        return [joined[start:end].to_pybytes() if end > start else b"" for start, end in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
