@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gridlens.llm.textblocks import IS_SPACE
@@ -33,7 +34,9 @@ _WIDE_LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _MARKED_GAPS = re.compile("(?:\u00c2\u0142|[\u0120\u010a\u0109\u010d ])")
 _REMEMBERED = 1_500_000
 _REMEMBERED_CHARS = 40
-_SLICE_CHARS = 1 << 22
+#: New fragments that the library encodes at a time.
+_AT_ONCE = 4096
+_SLICE_CHARS = 1 << 20
 
 
 def _kind(char: str) -> int:
@@ -91,7 +94,13 @@ class FragmentEncoder:
         #: Whether there is a certain cut between two bytes, by 256 times the first plus the second.
         self.cuts = np.zeros(1 << 16, dtype=bool)
         self.cuts[[ord(a) << 8 | ord(b) for a, b in certain_cuts(entries)]] = True
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Give up the fragments met so far, and the memory that Arrow keeps for reuse."""
+        # Arrow arrays take a fraction of the memory of a dict with as many entries.
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        pa.default_memory_pool().release_unused()
 
     def fragments(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """First byte of every fragment of some texts that lie back to back.
@@ -105,26 +114,42 @@ class FragmentEncoder:
         first[offsets[:-1][offsets[:-1] < len(data)]] = True
         return np.flatnonzero(first)
 
+    def encode_new(self, fragments: pa.Array) -> pa.Array:
+        """Ids of each fragment by the library, a few at a time, for its results take far more memory than the ids."""
+        ids = [pa.array([], pa.large_binary())]
+        for first in range(0, len(fragments), _AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(fragments.slice(first, _AT_ONCE).to_pylist(), add_special_tokens=False)
+            ids.append(pa.array([array("I", one.ids).tobytes() for one in found], pa.large_binary()))
+        return pa.concat_arrays(ids)
+
+    def fragment_ids(self, distinct: pa.Array) -> pa.Array:
+        """Ids of distinct fragments; those met before are looked up."""
+        places = pc.index_in(distinct, value_set=self.known)
+        missing = places.is_null()
+        new = distinct.filter(missing)
+        new_ids = self.encode_new(new)
+        added = pa.array(np.arange(len(self.known), len(self.known) + len(new), dtype=np.int32))
+        ids = pa.concat_arrays([self.known_ids, new_ids]).take(pc.replace_with_mask(places, missing, added))
+        short = pc.less_equal(pc.utf8_length(new), _REMEMBERED_CHARS)
+        self.known = pa.concat_arrays([self.known, new.filter(short)])
+        self.known_ids = pa.concat_arrays([self.known_ids, new_ids.filter(short)])
+        if len(self.known) > _REMEMBERED:
+            self.forget()
+        return ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. Only distinct fragments become Python objects; the many repeated ones stay in arrays."""
+        """Ids of each text. Only new fragments become Python objects; the many repeated ones stay in arrays."""
         _, bounds, values = pa.array(texts, pa.large_string()).buffers()
         offsets = np.frombuffer(bounds, np.int64)[: len(texts) + 1]
         if not offsets[-1]:
             return [b""] * len(texts)
         data = np.frombuffer(values, np.uint8)[: offsets[-1]]
+        # Arrow keeps what earlier texts took; given back, it doesn't add to what these need.
+        pa.default_memory_pool().release_unused()
         starts = self.fragments(data, offsets)
         edges = pa.py_buffer(np.append(starts, len(data)))
         fragments = pa.Array.from_buffers(pa.large_string(), len(starts), [None, edges, values]).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self.known.get, distinct))
-        places = [place for place, one in enumerate(ids) if one is None]
-        new = [distinct[place] for place in places]
-        for place, one in zip(places, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids[place] = array("I", one.ids).tobytes()
-        self.known.update((distinct[place], ids[place]) for place in places if len(distinct[place]) <= _REMEMBERED_CHARS)
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        _, bounds, joined = pa.array(ids, pa.large_binary()).take(fragments.indices).buffers()
+        _, bounds, joined = self.fragment_ids(fragments.dictionary).take(fragments.indices).buffers()
         ends = np.frombuffer(bounds, np.int64)[np.searchsorted(starts, offsets)].tolist()
         return [joined[start:end].to_pybytes() if end > start else b"" for start, end in pairwise(ends)]
 
@@ -183,6 +208,6 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text",
                     names=[key, "ids", "decoded"],
                 )
         # Workers stay for later jobs, which need the memory.
-        encoder.known.clear()
+        encoder.forget()
 
     return docs.select(key, text).mapInArrow(code, f"`{key}` {kind}, ids array<int>, decoded string")
